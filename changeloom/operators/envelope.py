@@ -43,6 +43,7 @@ def envelope_schema(
     fields: Iterable[str],
     data_fields: Sequence[str] | None = None,
     old_fields: Sequence[str] | None = None,
+    text_fields: Sequence[str] = (),
 ) -> str:
     """DDL of the envelope struct holding `fields` plus the corrupt-record slot.
 
@@ -53,7 +54,9 @@ def envelope_schema(
     parts = []
     for name in fields:
         typ = ENVELOPE_TYPES[name]
-        if name == "data":
+        if name in text_fields:
+            typ = "string"
+        elif name == "data":
             typ = f"array<{_element_type(data_fields)}>"
         elif name == "old":
             typ = f"array<{_element_type(old_fields)}>"
@@ -70,10 +73,14 @@ def parse_envelopes(
     data_fields: Sequence[str] | None = None,
     old_fields: Sequence[str] | None = None,
     keep: Sequence[str] | None = None,
+    text_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Add the envelope `fields` as columns, plus `fault` (null when usable).
 
     `keep` chooses the log columns to carry along (default: all but value).
+    `text_fields` are read as their JSON text whatever their type (a number
+    gives its digits, a string its content), for jobs that treat a field as
+    opaque text.
     Strict parsing always reads the checked fields, because their JSON types
     decide acceptance; object-level parsing reads only what is asked for.
     """
@@ -81,7 +88,7 @@ def parse_envelopes(
     if keep is None:
         keep = [c for c in log.columns if c != "value"]
     parse_fields = list(dict.fromkeys(fields + (CHECKED_FIELDS if strict else [])))
-    schema = envelope_schema(parse_fields, data_fields, old_fields)
+    schema = envelope_schema(parse_fields, data_fields, old_fields, text_fields)
 
     text = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(text)
@@ -118,7 +125,7 @@ def parse_envelopes(
     out_cols: list[Column] = []
     for name in fields:
         c = env[name]
-        if name == "sqlType":
+        if name == "sqlType" and name not in text_fields:
             c = F.transform_values(c, lambda _k, v: v.try_cast("int"))
         out_cols.append(c.alias(name))
     return staged.select(*keep, *out_cols, fault.alias("fault"))

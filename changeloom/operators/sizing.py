@@ -1,0 +1,21 @@
+"""Broadcast a join side only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor by these jobs.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when `df` has at most `max_rows` rows, else leave the join to shuffle.
+
+    The count reads only up to max_rows + 1 rows, so the check stays cheap
+    when the side is large; beyond the bound Spark plans a shuffled join
+    (and adaptive execution may still broadcast it when it measures small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
