@@ -31,15 +31,26 @@ def read_log(
     path: str,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Read the message log with its fixed schema, as a batch or a stream.
 
     The schema is never inferred, so a stream and a batch read see the same
     columns. A stream over a single Parquet file reads its folder with a
     file-name filter, since file sources watch folders.
+
+    Parsing the JSON bodies dominates every job. A batch log stored in fewer
+    splits than the cluster has task slots (one large row group, say) is
+    spread round-robin over the slots first (`spread`); a log with enough
+    splits is read as it lies, with no extra shuffle.
     """
     if not streaming:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
+        log = spark.read.schema(LOG_SCHEMA).parquet(path)
+        if spread:
+            slots = spark.sparkContext.defaultParallelism
+            if log.rdd.getNumPartitions() < slots:
+                log = log.repartition(slots)
+        return log
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
