@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Largest epoch-ms magnitude a timestamp can hold (microseconds in a bigint).
+MAX_EPOCH_MS = 9_223_372_036_854
 
 
 def _col(c: Column | str) -> Column:
