@@ -22,6 +22,7 @@ WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
+LEAST_STEPS = 400
 UNDETERMINED = "und"
 WORDISH = re.compile(r"[^\W\d_]")
 
@@ -127,7 +128,10 @@ def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit(texts: list[bytes], labels: list[str], epochs: int = 6, batch: int = 64, rate: float = 0.004, seed: int = 7) -> ByteConvNet:
-    """Train on labelled texts with Adam; a third of the windows are cut short so that short texts are learned too."""
+    """Train on labelled texts with Adam; a third of the windows are cut short so that short texts are learned too.
+
+    Small samples are gone through more often, until LEAST_STEPS batches were seen.
+    """
     names = sorted(set(labels))
     net = ByteConvNet.fresh(names, seed)
     if len(names) < 2:
@@ -139,7 +143,7 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 6, batch: int = 64,
         windows[i, rng.integers(12, 120) :] = 0
     first = {k: np.zeros_like(v) for k, v in net.weights.items()}
     second = {k: np.zeros_like(v) for k, v in net.weights.items()}
-    step = 0
+    step, epochs = 0, max(epochs, -(-LEAST_STEPS // -(-len(windows) // batch)))
     for epoch in range(epochs):
         order = rng.permutation(len(windows))
         for at in range(0, len(order), batch):

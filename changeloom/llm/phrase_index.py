@@ -219,9 +219,9 @@ def contamination(docs: DataFrame, items: DataFrame, row_id: str, text: str = "t
 
 def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` without the rows whose text repeats benchmark items."""
-    rows = with_row_id(docs, key)
-    bad = contamination(rows, items, "_row", text).where("contaminated").select(F.col("id").alias("_row"))
-    return rows.join(bad, "_row", "left_anti").select(*docs.columns)
+    rows, row = with_row_id(docs, key)
+    bad = contamination(rows, items, row, text).where("contaminated").select(F.col("id").alias(row))
+    return rows.join(bad, row, "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

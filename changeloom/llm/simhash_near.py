@@ -101,10 +101,10 @@ def near_groups(docs: DataFrame, row_id: str, text: str = "text", shingle_words:
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """`docs` with one row of each near-duplicate group: the one with the smallest `key`, nulls last."""
-    rows = with_row_id(docs, key)
-    groups = near_groups(rows, "_row", text, shingle_words, max_bits)
-    extra = groups.where(F.col("_row") != F.col("component_id")).select("_row")
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+    rows, row = with_row_id(docs, key)
+    groups = near_groups(rows, row, text, shingle_words, max_bits)
+    extra = groups.where(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(extra, row, "left_anti").select(*docs.columns)
 
 
 def document_near_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from changeloom.llm.tables import stage, with_row_id
+from changeloom.llm.tables import free_name, stage, with_row_id
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -136,9 +136,10 @@ def mix(docs: DataFrame, row_id: str, key: str = "doc_id", source: str = "source
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mix itself: every document as often as it is taken."""
-    rows = with_row_id(docs, key)
-    copies = mix(rows, "_row", key, source, text).select("_row", "copies").where("copies > 0")
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    rows, row = with_row_id(docs, key)
+    often = free_name(docs, "_copies")
+    copies = mix(rows, row, key, source, text).where("copies > 0").select(row, F.sequence(F.lit(1), F.col("copies")).alias(often))
+    return rows.join(copies, row).select(*docs.columns, F.explode(often).alias(often)).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

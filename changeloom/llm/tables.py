@@ -9,25 +9,35 @@ from pyspark.sql import functions as F
 from changeloom.session import shared_work_dir
 
 
-def stage(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
+def stage(df: DataFrame, purpose: str, compression: str = "zstd", level: int = 3) -> DataFrame:
     """`df` written once into the cluster's shared folder and read back.
 
     Later steps then start from committed files: a lost executor re-reads them
     instead of repeating the work above, and every reader sees the same rows.
     """
     path = shared_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", compression).parquet(path)
+    df.write.option("compression", compression).option("parquet.compression.codec.zstd.level", level).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_id(df: DataFrame, key: str, name: str = "_row") -> DataFrame:
-    """Add a struct column that identifies each row and orders rows by `key`, nulls last.
+def free_name(df: DataFrame, wanted: str) -> str:
+    """`wanted`, with underscores in front until no column of `df` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while wanted in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
+def with_row_id(df: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """Add a struct column that identifies each row and orders rows by `key`, nulls last; returns its name too.
 
     The identity is the row's place in its Parquet file, so rows that repeat
     each other (or carry a null or repeated key) stay distinct, and a re-run
     of a task gives the same values. A DataFrame that isn't read straight from
     Parquet is staged first.
     """
+    name = free_name(df, "_row")
+
     def keyed(source: DataFrame) -> DataFrame:
         return source.select(
             "*",
@@ -38,9 +48,9 @@ def with_row_id(df: DataFrame, key: str, name: str = "_row") -> DataFrame:
         )
 
     try:
-        return keyed(df)
+        return keyed(df), name
     except AnalysisException:
-        return keyed(stage(df, "rows"))
+        return keyed(stage(df, "rows")), name
 
 
 def lower_ascii(text: Column) -> Column:

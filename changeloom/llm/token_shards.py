@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,28 @@ def slot_of(number: Column, size: int, key: int) -> Column:
     return compute(number)
 
 
+def deflated(data: Column) -> Column:
+    """Binary column compressed; token ids carry little information for their size."""
+
+    @F.arrow_udf("binary")
+    def compute(values: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
+        return pa.array((pack(v.as_py()) for v in values), pa.binary())
+
+    return compute(data)
+
+
+def inflated(data: Column) -> Column:
+    """Reverse of `deflated`."""
+
+    @F.arrow_udf("binary")
+    def compute(values: pa.Array) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pa.array((unpack(v.as_py()) for v in values), pa.binary())
+
+    return compute(data)
+
+
 def pack_sequences(docs: DataFrame, row_id: str, text: str, vocabulary: bytes, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise whole texts and pack them, each followed by an end-of-text id, into full sequences.
 
@@ -133,16 +156,17 @@ def write_training_order(docs: DataFrame, row_id: str, vocabulary: bytes, path:
     staged first, so their numbering holds even if tasks are run again. An
     empty table writes no shard and gives an empty manifest.
     """
-    packed = stage(pack_sequences(docs, row_id, text, vocabulary, sequence_tokens), "sequences")
+    packed = stage(pack_sequences(docs, row_id, text, vocabulary, sequence_tokens), "sequences", level=6)
     parts = packed.groupBy("part").agg(F.count("*").alias("held"))
     before = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
     size = packed.count()
     slot = slot_of(F.col("before") + F.col("place"), size, key)
-    ordered = packed.join(before, "part").withColumn("slot", slot).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
+    # One short row per task of the packing job, so its size is bounded by what the scheduler holds anyway.
+    ordered = packed.join(F.broadcast(before), "part").withColumn("slot", slot).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
     shards = max(1, -(-size // shard_sequences))
-    records = ordered.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
+    records = ordered.select("shard", "slot", deflated(F.col("tokens")).alias("tokens"))
     (
-        records.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", "value")
+        records.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", inflated(F.col("tokens")).cast("string"))
         .write.partitionBy("shard").text(path, lineSep="\n")
     )
     offset = F.pmod("slot", F.lit(shard_sequences)) * (2 * sequence_tokens + 1)
@@ -156,8 +180,8 @@ def read_shard(file: str, start: int = 0, sequence_tokens: int = SEQUENCE_TOKENS
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
-    """Content of a byte-pair rank file; by default byte_bpe_50k.tiktoken in $TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    """Content of a byte-pair rank file; by default byte_bpe_multi_50k.tiktoken in $TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         return file.read()
 
 
