@@ -21,6 +21,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from changeloom.llm.tables import lower_ascii, stage, with_row_id
 
 SEGMENT_WORDS = 2_000_000
+# A larger vocabulary of search words is joined by a shuffle instead.
+MAX_BROADCAST_BYTES = 8_000_000
 # Maps bytes to lower case, and those of ASCII characters other than letters and digits to spaces.
 WORD_TABLE = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -183,6 +185,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 2) -> DataFra
     word; exact matches included). Without phrases no document has a match.
     """
     used = phrases.select(F.explode("words").alias("term")).distinct()
+    if (used.agg(F.sum(F.octet_length("term") + 16)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        used = F.broadcast(used)
     postings = index.where("term is not null").join(used, "term", "left_semi")
     rarity = postings.groupBy("term").agg(F.sum("n").alias("uses"))
     ranked = (
@@ -192,7 +196,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 2) -> DataFra
         .agg(F.min_by("term", F.struct(F.coalesce("uses", F.lit(0)), "term")).alias("term"))
     )
     no_words = F.lit(None).cast("array<string>")
-    sent = ranked.join(index.where("term is not null").select("segment", "term"), "term")
+    sent = ranked.join(postings.select("segment", "term"), "term")
     nothing = F.lit(None)
     id_type = index.schema["id"].dataType
     parts = [
