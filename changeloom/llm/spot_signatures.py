@@ -124,27 +124,25 @@ def with_neighbour(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Returns (key, text, spots, next_text, next_spots). The last document is
     followed by the first. Equal keys follow each other in the order of their
-    texts. A row with a null key comes last and is followed by the first one.
-    Ranges of keys are ordered side by side; each needs only the first text of
-    the next range.
+    texts; rows with a null key come last, in an order given by their texts.
+    Ranges of keys are ordered side by side, and each borrows the first row of
+    the range after it, so that texts are shuffled only once.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     ranges = F.coalesce(key_ranges(texts, "key"), -1 - F.pmod(F.xxhash64("text"), F.lit(CELLS)))
     placed = texts.withColumn("range", ranges)
-    heads = placed.where("key IS NOT NULL").groupBy("range").agg(F.max("key").alias("head"))
-    order = Window.orderBy(F.desc("head"))
-    following = heads.select("range", F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("head"))
-    first = heads.agg(F.max("head").alias("head")).select(F.lit(-1).cast("long").alias("range"), "head")
-    head_texts = texts.join(heads.select(F.col("head").alias("key")), "key", "left_semi").groupBy(F.col("key").alias("head")).agg(F.min("text").alias("head_text"))
-    bridge = stage(following.union(first).join(head_texts, "head").select(F.col("range").alias("from"), "head_text"), "range-heads")
-    inside = Window.partitionBy("range").orderBy(F.desc("key"), "text")
-    led = placed.withColumn("led", F.when(F.col("key").isNotNull(), F.lead("text").over(inside))).withColumn("spots", signatures(F.col("text")))
-    led = led.withColumn("led_spots", F.when(F.col("led").isNotNull(), F.lead("spots").over(inside)))
-    joined = led.join(bridge, F.col("led").isNull() & (F.greatest("range", F.lit(-1)) == F.col("from")), "left")
-    return joined.select(
-        F.col("key").alias(key), "text", "spots", F.coalesce("led", "head_text", F.lit("")).alias("next_text"),
-        F.when(F.col("led_spots").isNotNull(), F.col("led_spots")).otherwise(signatures(F.col("head_text"))).alias("next_spots"),
-    )
+    heads = placed.where("key IS NOT NULL").groupBy("range").agg(F.max("key").alias("key"))
+    keyed_heads = heads.join(texts.where("key IS NOT NULL"), "key").groupBy("range").agg(F.min("text").alias("text"))
+    other_heads = placed.where("key IS NULL").groupBy("range").agg(F.min("text").alias("text"))
+    first = stage(keyed_heads.union(other_heads), "range-heads")
+    order = Window.orderBy(F.desc("range"))
+    before = first.select("range", F.lag("range").over(order).alias("before"))
+    last = first.agg(F.min("range")).first()[0]
+    borrowed = first.join(before, "range").select(F.lit(None).cast("long").alias("key"), "text", F.coalesce("before", F.lit(last)).alias("range"), F.lit(True).alias("borrowed"))
+    inside = Window.partitionBy("range").orderBy("borrowed", F.desc("key"), "text")
+    led = placed.withColumn("borrowed", F.lit(False)).union(borrowed).withColumn("next_text", F.lead("text").over(inside))
+    both = led.withColumn("spots", signatures(F.col("text"))).withColumn("next_spots", F.lead("spots").over(inside))
+    return both.where("NOT borrowed").select(F.col("key").alias(key), "text", "spots", "next_text", "next_spots")
 
 
 def half_replaced(text: Column, following: Column) -> Column:

@@ -89,7 +89,7 @@ def test_next_document_across_ranges(spark):
     rows = [(i, f"text {i}") for i in ids] + [(None, "no id"), (7_000_000, None)]
     found = {r["doc_id"]: r["next_text"] for r in spot_signatures.with_neighbour(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     order = sorted(ids, reverse=True)
-    expected = {a: f"text {b}" for a, b in zip(order, order[1:])} | {order[-1]: "", None: "", 7_000_000: f"text {order[0]}"}
+    expected = {a: f"text {b}" for a, b in zip(order, order[1:])} | {order[-1]: "no id", None: "", 7_000_000: f"text {order[0]}"}
     assert found == expected
     assert spot_signatures.with_neighbour(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
