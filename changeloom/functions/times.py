@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Largest epoch-ms magnitude a timestamp can hold (microseconds in a bigint).
-MAX_EPOCH_MS = 9_223_372_036_854
+# Largest epoch-ms magnitude read as a time: what a timestamp can hold (microseconds
+# in a bigint), less some days of room for zone shifts and window ends.
+MAX_EPOCH_MS = 9_223_372_000_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -26,13 +27,19 @@ def _zone(zone: Column | str) -> Column:
     return F.lit(zone) if isinstance(zone, str) else zone
 
 
+def readable_ms(ms: Column | str) -> Column:
+    """Epoch milliseconds, or null where they lie outside the range of timestamps."""
+    c = _col(ms)
+    return F.when(c.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), c)
+
+
 def epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_wall_time(ms: Column | str) -> Column:
     """Epoch milliseconds as the UTC wall-clock time (timestamp_ntz)."""
-    return F.timestamp_add("MILLISECOND", _col(ms), epoch_ntz())
+    return F.timestamp_add("MILLISECOND", readable_ms(ms), epoch_ntz())
 
 
 def local_wall_time(ms: Column | str, zone: Column | str = "UTC") -> Column:
@@ -48,7 +55,7 @@ def wall_time_to_epoch_ms(wall: Column, zone: Column | str = "UTC") -> Column:
 
 def instant(ms: Column | str) -> Column:
     """Epoch milliseconds as a timestamp (an instant)."""
-    return F.timestamp_millis(_col(ms))
+    return F.timestamp_millis(readable_ms(ms))
 
 
 def epoch_ms(ts: Column | str) -> Column:
@@ -58,12 +65,12 @@ def epoch_ms(ts: Column | str) -> Column:
 
 def utc_date(ms: Column | str) -> Column:
     """UTC calendar date of an epoch-ms time."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(DAY_MS)).cast("int"))
+    return F.date_from_unix_date(F.floor(readable_ms(ms) / F.lit(DAY_MS)).try_cast("int"))
 
 
 def floor_ms(ms: Column | str, unit_ms: int) -> Column:
     """Floor epoch ms to a whole multiple of `unit_ms` (correct for negatives too)."""
-    c = _col(ms)
+    c = readable_ms(ms)
     return c - F.pmod(c, F.lit(unit_ms))
 
 
@@ -131,13 +138,13 @@ def calendar_parts(ms: Column | str, zone: Column | str = "UTC", zero_based_mont
 
 
 def hour_key(ms: Column | str, zone: Column | str = "UTC") -> Column:
-    """Integer yyyyMMddHH of an epoch-ms time in `zone`."""
-    return F.date_format(local_wall_time(ms, zone), "yyyyMMddHH").cast("int")
+    """Integer yyyyMMddHH of an epoch-ms time in `zone`; null where it exceeds an integer (from 2148 on)."""
+    return F.date_format(local_wall_time(ms, zone), "yyyyMMddHH").try_cast("int")
 
 
 def day_key(ms: Column | str, zone: Column | str = "UTC") -> Column:
     """Integer yyyyMMdd of an epoch-ms time in `zone`."""
-    return F.date_format(local_wall_time(ms, zone), "yyyyMMdd").cast("int")
+    return F.date_format(local_wall_time(ms, zone), "yyyyMMdd").try_cast("int")
 
 
 def next_day_start(ms: Column | str, zone: Column | str = "UTC") -> Column:

@@ -29,7 +29,9 @@ from pyspark.sql import types as T
 
 from changeloom.schemas import CHECKED_FIELDS, ENVELOPE_FIELDS, ENVELOPE_TYPES, POSITION
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
 def _element_type(fields: Sequence[str] | None) -> str:
@@ -116,6 +118,7 @@ def parse_envelopes(
         F.when(F.col("_value").isNull(), F.lit("null body"))
         .when(F.length("_value") == 0, F.lit("empty body"))
         .when(~F.col("_utf8"), F.lit("not valid UTF-8"))
+        .when(F.lit(strict) & ~F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False)), F.lit("malformed JSON"))
         .when(env.isNotNull() & env["_corrupt"].isNull(), F.lit(None).cast("string"))
         .when(F.try_parse_json(body).isNull(), F.lit("malformed JSON"))
         .when(F.json_object_keys(body).isNull(), F.lit("JSON value is not an object"))
@@ -149,7 +152,7 @@ def parse_changelog(log: DataFrame) -> DataFrame:
 
 def quarantine_bad_messages(log: DataFrame) -> DataFrame:
     """One reject row per log row whose body is not a well-formed envelope."""
-    return rejected(parse_envelopes(log, fields=[], keep=POSITION))
+    return rejected(parse_envelopes(log, keep=POSITION))
 
 
 def _has_map(dtype: T.DataType) -> bool:

@@ -63,8 +63,11 @@ def trailing_sums(points: DataFrame, amounts: DataFrame, span_s: int = HOUR_S, b
     if bounded:
         totals = hour_totals
     else:
+        # Every start hour needs a row, with or without amounts of its own.
+        asked = ends.select(_hour(F.col("now_s") - span_s).alias("h"), F.lit(0).cast("bigint").alias("total"))
+        hours = hour_totals.unionByName(asked).groupBy("h").agg(F.sum("total").alias("total"))
         later = Window.orderBy(F.col("h").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = hour_totals.select("h", F.sum("total").over(later).alias("total"))
+        totals = hours.select("h", F.sum("total").over(later).alias("total"))
     joined = pivot.join(totals, start_hour == F.col("h"), "left")
     total = F.coalesce(F.col("total"), F.lit(0))
     if bounded:

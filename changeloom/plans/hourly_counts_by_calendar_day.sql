@@ -18,7 +18,7 @@ WITH msgs AS (
 ), ms AS (
     SELECT TRY_CAST(v AS BIGINT) AS m FROM rows_ WHERE v IS NOT NULL AND regexp_full_match(v, '[+-]?[0-9]+')
 ), t AS (
-    SELECT make_timestamp(m * 1000) AS ts FROM ms WHERE m IS NOT NULL AND abs(m) < 9223372036854
+    SELECT make_timestamp(m * 1000) AS ts FROM ms WHERE m IS NOT NULL AND m BETWEEN -9223372000000000 AND 9223372000000000
 )
 SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
        CAST(hour(ts) AS INTEGER) AS hour, COUNT(*) AS input_num

@@ -32,6 +32,13 @@ def build_session(master: str | None = None, app_name: str = "changeloom", conf:
     return builder.getOrCreate()
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of a path in whatever store it names, or None if nothing is there; other errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(place) if store.exists(place) else None
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's state under the cluster's checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.schemas import LOG_SCHEMA
+from changeloom.session import path_status
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,15 +55,17 @@ def read_log(
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not _is_dir(path):
+    if _is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_dir(path: str) -> bool:
-    local = path[len("file:") :] if path.startswith("file:") else path
-    return os.path.isdir(local) if "://" not in local else True
+def _is_file(spark: SparkSession, path: str) -> bool:
+    status = path_status(spark, path)
+    if status is None:
+        raise FileNotFoundError(path)
+    return status.isFile()
 
 
 def topic_scan(log: DataFrame, topic: str) -> DataFrame:
@@ -132,9 +135,16 @@ def incremental_scan(log: DataFrame, offsets: DataFrame, consumer_group: str) ->
     )
 
 
-def next_offsets(read: DataFrame, consumer_group: str) -> DataFrame:
-    """The positions to store after a read: largest offset read + 1 per queue."""
-    return read.groupBy("topic", "queue_id").agg((F.max("offset") + 1).alias("next_offset")).select(
-        F.lit(consumer_group).alias("consumer_group"), "topic", "queue_id", "next_offset",
-        F.current_timestamp().alias("updated_at"),
+def next_offsets(log: DataFrame, offsets: DataFrame, consumer_group: str) -> DataFrame:
+    """The positions to store after `incremental_scan` of the same log: one row per queue.
+
+    A queue that was read moves to its largest offset + 1; one without newer
+    rows keeps its position; one without a position gets the latest, from
+    which the next scan starts.
+    """
+    stored = offsets.where(F.col("consumer_group") == F.lit(consumer_group)).select("topic", "queue_id", "next_offset")
+    latest = log.groupBy("topic", "queue_id").agg((F.max("offset") + 1).alias("_latest"))
+    return latest.join(stored, ["topic", "queue_id"], "full").select(
+        F.lit(consumer_group).alias("consumer_group"), "topic", "queue_id",
+        F.greatest("next_offset", "_latest").alias("next_offset"), F.current_timestamp().alias("updated_at"),
     )

@@ -24,7 +24,7 @@ def _integer(c):
     return F.when(times.is_integer_text(F.trim(c)), F.trim(c).try_cast("bigint"))
 
 
-def session_totals_stream(log: DataFrame, lateness: str = "1 hour", gap: str = "60 seconds") -> DataFrame:
+def session_totals_stream(log: DataFrame, lateness: str, gap: str = "60 seconds") -> DataFrame:
     """Per order id and session holding a detail: hour, type, line count and pieces (append mode)."""
     fields = sorted(set(ORDER_FIELDS) | set(DETAIL_FIELDS))
     # The watermark is declared on the raw log, so every delivered row
@@ -71,7 +71,7 @@ def run_order_detail_stream(
     log_path: str,
     out_path: str,
     checkpoint_path: str,
-    lateness: str = "1 hour",
+    lateness: str,
     available_now: bool = False,
     trigger_seconds: int = 3,
     max_files_per_trigger: int | None = None,
@@ -80,6 +80,8 @@ def run_order_detail_stream(
 
     Each micro-batch's closed sessions go to partition batch_id=N, so a
     redelivered batch rewrites its own rows instead of appending them again.
+    `lateness` must cover how far rows lie behind the newest one already read;
+    later ones are dropped.
     """
     from changeloom.sources.log import read_log
 
