@@ -106,6 +106,23 @@ def previous_max(
     return joined.withColumn(out, value).drop("_bucket", "_in_bucket", "_before")
 
 
+def previous_value(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, bucket_width: int, out: str) -> DataFrame:
+    """Add `out`: `value_col` of the key's element just before this one, null for its first.
+
+    Order values are distinct within a key, and values are not null. Same
+    bucketing as `sessionize`: only a bucket's first element looks into the
+    one-row-per-bucket summary.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    staged = df.withColumn("_bucket", bucket_of(F.col(order_col), bucket_width)).withColumn("_inside", F.lag(value_col).over(w))
+    per_bucket = staged.groupBy(*keys, "_bucket").agg(F.max_by(value_col, order_col).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    per_bucket = per_bucket.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_before"))
+    joined = staged.join(per_bucket, [*keys, "_bucket"], "inner")
+    return joined.withColumn(out, F.coalesce("_inside", "_before")).drop("_bucket", "_inside", "_before")
+
+
 def runs_and_gaps(df: DataFrame, keys: Sequence[str], order_col: str, bucket_width: int) -> DataFrame:
     """Missing integer ranges strictly inside each key's distinct order values.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.functions import times
 from changeloom.operators.envelope import accepted, parse_envelopes
 from changeloom.schemas import POSITION
-from changeloom.sources.log import read_log, table_path
+from changeloom.sources.log import read_log, read_table, table_path
 
 ORDER, DETAIL, PICK, WAYBILL, MOVE = "out_order", "out_order_details", "dwd_wms_pick_order", "waybill", "inventory_move"
 LAST_MS = 253_402_300_799_999  # the end of year 9999
@@ -19,17 +19,17 @@ def _integer(text: Column | str) -> Column:
     return F.when(times.is_integer_text(text), F.col(text).try_cast("bigint") if isinstance(text, str) else text.try_cast("bigint"))
 
 
-def _changed_rows(log: DataFrame, fields: list[str]) -> DataFrame:
-    """Every changed row with its message's table, type and integer es (given as a number or as text)."""
+def changed_rows(log: DataFrame, fields: list[str]) -> DataFrame:
+    """Every changed row with its message's table, type, isDdl and integer es (given as a number or as text)."""
     parsed = accepted(parse_envelopes(
-        log, ["table", "type", "es", "data"], strict=False, data_fields=fields, keep=[*POSITION, "born_ts"], text_fields=("es",)
+        log, ["table", "type", "isDdl", "es", "data"], strict=False, data_fields=fields, keep=[*POSITION, "born_ts"], text_fields=("es",)
     )).withColumn("es", _integer("es"))
-    return parsed.where("es IS NOT NULL").select(*POSITION, "born_ts", "table", "type", "es", F.posexplode("data").alias("pos", "row"))
+    return parsed.where("es IS NOT NULL").select(*POSITION, "born_ts", "table", "type", "isDdl", "es", F.posexplode("data").alias("pos", "row"))
 
 
 def _first_events(log: DataFrame, tables: list[str]) -> DataFrame:
     """Per order code, the earliest insert (epoch ms) into each of the tables; replays and retries change nothing."""
-    rows = _changed_rows(log, ["out_order_code"]).where((F.col("type") == "INSERT") & F.col("table").isin(tables) & F.col("es").between(0, LAST_MS))
+    rows = changed_rows(log, ["out_order_code"]).where((F.col("type") == "INSERT") & F.col("table").isin(tables) & F.col("es").between(0, LAST_MS))
     first = [F.min(F.when(F.col("table") == t, F.col("es"))).alias(t) for t in tables]
     return rows.where("row.out_order_code IS NOT NULL").groupBy(F.col("row.out_order_code").alias("out_order_code")).agg(*first)
 
@@ -50,6 +50,34 @@ def waybill_coverage(spark: SparkSession, tables_dir: str, hours: int = 4) -> Da
     return late.select("out_order_code", times.instant(PICK).alias("picked_at"), times.instant(WAYBILL).alias("waybill_at"))
 
 
+def daily_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per warehouse and local day: orders entered, their pieces, and how many were picked and given a waybill.
+
+    An order belongs to the warehouses whose topics insert it; details, pick
+    orders and waybills count from any topic. Repeated rows collapse first,
+    then each code becomes one row that lists at most one entry per topic, so
+    the log is parsed once and nothing is joined on order codes.
+    """
+    rows = changed_rows(read_log(spark, table_path(tables_dir, "binlog_messages")), ["id", "out_order_code", "amount"])
+    rows = rows.where((F.col("type") == "INSERT") & F.col("table").isin(ORDER, DETAIL, PICK, WAYBILL) & F.col("es").between(0, LAST_MS))
+    order, detail = F.col("table") == ORDER, F.col("table") == DETAIL
+    events = rows.where("row.out_order_code IS NOT NULL").groupBy(
+        F.col("row.out_order_code").alias("code"), "table", F.when(order, F.col("topic")).alias("topic"),
+        F.when(detail, F.col("row.id")).alias("id"), F.when(detail, F.col("row.amount")).alias("amount"),
+    ).agg(F.min("es").alias("es"))
+    codes = events.groupBy("code").agg(
+        F.collect_list(F.when(order, F.struct("topic", "es"))).alias("entered"),
+        F.coalesce(F.sum(F.when(detail, _integer("amount"))), F.lit(0)).alias("pieces"),
+        *[F.max((F.col("table") == t).cast("bigint")).alias(name) for t, name in ((PICK, "picked"), (WAYBILL, "shipped"))],
+    )
+    facts = ["pieces", "picked", "shipped"]
+    warehouses = read_table(spark, tables_dir, "warehouses").select("topic", "warehouse_id", F.coalesce("time_zone", F.lit("UTC")).alias("zone")).distinct()
+    entered = codes.select("code", *facts, F.inline("entered")).join(warehouses, "topic")
+    first = entered.groupBy("warehouse_id", "code", *facts).agg(F.min(F.struct("es", "zone")).alias("first"))
+    day = F.to_date(times.local_wall_time("first.es", F.col("first.zone"))).alias("order_date")
+    return first.groupBy("warehouse_id", day).agg(F.count(F.lit(1)).alias("orders"), *[F.sum(c).alias(c) for c in facts])
+
+
 def retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per queue and hour: messages, and how many repeat the body of an earlier one under a new offset.
 
@@ -73,7 +101,7 @@ def retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inventory_moves_by_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic, bin and day: pieces moved in, out and net, from the last state of every inventory move."""
-    rows = _changed_rows(read_log(spark, table_path(tables_dir, "binlog_messages")), ["id", "from_bin", "to_bin", "qty", "move_time"])
+    rows = changed_rows(read_log(spark, table_path(tables_dir, "binlog_messages")), ["id", "from_bin", "to_bin", "qty", "move_time"])
     moves = rows.where((F.col("table") == MOVE) & F.col("type").isin("INSERT", "UPDATE", "DELETE") & F.col("row.id").isNotNull())
     order = F.struct("es", "born_ts", "queue_id", "offset", "pos")
     last = moves.groupBy("topic", F.col("row.id").alias("id")).agg(F.max_by(F.struct("type", "row"), order).alias("last")).where("last.type <> 'DELETE'")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from changeloom.functions import times
 from changeloom.functions.text import time_amount_line
-from changeloom.operators.sizing import broadcast_if_small
 from changeloom.sources.log import read_table
 
 ZONE = "Asia/Shanghai"
@@ -50,7 +49,7 @@ def next_day_start(spark: SparkSession, tables_dir: str, zone: str = ZONE) -> Da
 def _with_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     zones = read_table(spark, tables_dir, "warehouses").select("warehouse_id", "time_zone")
     picks = _picks(spark, tables_dir).select("id", "warehouse_id", "generate_time")
-    return picks.join(broadcast_if_small(zones, 100_000), "warehouse_id", "left").withColumn(
+    return picks.join(zones, "warehouse_id", "left").withColumn(
         "zone", F.coalesce(F.col("time_zone"), F.lit("UTC"))
     )
 

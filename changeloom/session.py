@@ -39,6 +39,14 @@ def path_status(spark: SparkSession, path: str):
     return store.getFileStatus(place) if store.exists(place) else None
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names inside a folder, in whatever store it is; none if the folder isn't there."""
+    if path_status(spark, path) is None:
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [s.getPath().getName() for s in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)]
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's state under the cluster's checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -32,7 +32,7 @@ def read_log(
     path: str,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
-    spread: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read the message log with its fixed schema, as a batch or a stream.
 
@@ -40,18 +40,15 @@ def read_log(
     columns. A stream over a single Parquet file reads its folder with a
     file-name filter, since file sources watch folders.
 
-    Parsing the JSON bodies dominates every job. A batch log stored in fewer
-    splits than the cluster has task slots (one large row group, say) is
-    spread round-robin over the slots first (`spread`); a log with enough
-    splits is read as it lies, with no extra shuffle.
+    A batch log is read in the splits it is stored in. Where those are few and
+    large (one big row group, say), `partitions` or the session setting
+    `spark.changeloom.logPartitions` spreads the rows first, so that parsing
+    their JSON bodies uses more tasks.
     """
     if not streaming:
         log = spark.read.schema(LOG_SCHEMA).parquet(path)
-        if spread:
-            slots = spark.sparkContext.defaultParallelism
-            if log.rdd.getNumPartitions() < slots:
-                log = log.repartition(slots)
-        return log
+        partitions = partitions or int(spark.conf.get("spark.changeloom.logPartitions", "0"))
+        return log.repartition(partitions) if partitions else log
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

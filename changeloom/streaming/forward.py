@@ -17,7 +17,7 @@ from changeloom.operators.envelope import distinct_messages, parse_envelopes
 from changeloom.operators.routing import publishable
 from changeloom.schemas import LOG_COLUMNS, POSITION
 from changeloom.sources.log import read_log
-from changeloom.streaming.ledger import PositionLedger, scope_of
+from changeloom.streaming.ledger import OnceJob, scope_of
 
 
 def forward_records(batch: DataFrame, prefix: str = "ods.", unrouted: str = "ods.unrouted") -> tuple[DataFrame, DataFrame]:
@@ -37,23 +37,18 @@ def forward_records(batch: DataFrame, prefix: str = "ods.", unrouted: str = "ods
     return out, rejects
 
 
-class ForwardJob:
+class ForwardJob(OnceJob):
     def __init__(self, spark: SparkSession, out_path: str, reject_path: str, ledger_path: str, scope: str):
-        self.spark = spark
+        super().__init__(spark, ledger_path, scope)
         self.out_path = out_path.rstrip("/")
         self.reject_path = reject_path.rstrip("/")
-        self.ledger = PositionLedger(spark, ledger_path, scope)
-        self.scope = scope
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        n = batch_id + 1
-        fresh = self.ledger.unseen(batch, n).persist()
+    def write(self, fresh: DataFrame, part: str) -> None:
+        fresh.persist()
         try:
             records, rejects = forward_records(fresh)
-            part = f"batch_id={self.scope}-{n:09d}"
             records.write.mode("overwrite").partitionBy("topic").parquet(f"{self.out_path}/{part}")
             rejects.write.mode("overwrite").parquet(f"{self.reject_path}/{part}")
-            self.ledger.commit(batch.select(*POSITION), n)
         finally:
             fresh.unpersist()
 
@@ -72,9 +67,7 @@ def run_forward_stream(
     """Start forwarding; returns the StreamingQuery."""
     stream = read_log(spark, log_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
     job = ForwardJob(spark, out_path, reject_path, f"{state_path.rstrip('/')}/forward/ledger", scope_of(checkpoint_path))
-    writer = stream.writeStream.foreachBatch(job.apply).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return job.start(stream, checkpoint_path, trigger_seconds, available_now)
 
 
 def read_forwarded(spark: SparkSession, out_path: str) -> DataFrame:

@@ -29,7 +29,7 @@ def _log(spark):
 
 def test_strict_and_object_acceptance(spark):
     folder = tables_folder(spark, _log(spark).rows)
-    log = read_log(spark, f"{folder}/binlog_messages.parquet", spread=False)
+    log = read_log(spark, f"{folder}/binlog_messages.parquet")
     strict = {r.tag: r.fault for r in parse_envelopes(log, ["es"], keep=["tag"]).collect()}
     loose = {r.tag: (r.fault, r.es) for r in parse_envelopes(log, ["es"], strict=False, keep=["tag"]).collect()}
     assert strict["ok"] is None and strict["ddl_null"] is None and strict["mysql_array"] is None
