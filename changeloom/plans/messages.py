@@ -17,6 +17,7 @@ from changeloom.functions.codec import empty_if_null_bytes, utf8_bytes, utf8_tex
 from changeloom.functions.text import LEFT_LINE, RIGHT_LINE, connect_line, relabel_source
 from changeloom.operators import combine, envelope, routing
 from changeloom.operators.envelope import accepted, distinct_messages, parse_envelopes
+from changeloom.operators.materialize import materialize
 from changeloom.schemas import LOG_COLUMNS, POSITION
 from changeloom.sources.log import read_log, read_table, table_path, tag_filter, topic_scan
 
@@ -59,13 +60,14 @@ def encode_messages(spark: SparkSession, tables_dir: str, key_field: str = "id",
 
 
 def parse_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed log row as a typed change envelope, repeats included."""
+    """Every well-formed log row as a typed change envelope, repeats included; the others go to the reject table."""
+    quarantine_bad_messages(spark, tables_dir)
     return envelope.parse_changelog(_log(spark, tables_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reject table: log rows whose body is not a well-formed envelope, with a reason."""
-    return envelope.quarantine_bad_messages(_log(spark, tables_dir))
+    """Write the reject table: log rows whose body is not a well-formed envelope, with a reason."""
+    return materialize(envelope.quarantine_bad_messages(_log(spark, tables_dir)), "rejects")
 
 
 # -- filters and projections -------------------------------------------------
