@@ -102,9 +102,8 @@ def _chunk_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     if span < CHOICES:
         least = np.minimum(least[: span - CHOICES], least[CHOICES - span :])
     inside = np.ones(len(data) + 1, bool)
-    inside[np.maximum(ends[:, None] - np.arange(1, LENGTH), 0)] = False
-    if ends[0] < LENGTH:
-        inside[: ends[0]] = False
+    near_end = ends[:, None] - np.arange(1, LENGTH)
+    inside[near_end[near_end >= 0]] = False
     starts = np.flatnonzero(inside[: len(least)])
     anchors = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.diff(anchors, prepend=-1))

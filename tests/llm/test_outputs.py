@@ -76,6 +76,17 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.find_repeats(spark.createDataFrame([], "doc_id long, text string"), "doc_id").count() == 0
 
 
+@pytest.mark.parametrize("empty", [[None], [""], [None, ""]])
+def test_first_string_after_empty_texts_is_compared(spark, empty):
+    r = random.Random(5)
+    noise = lambda n: "".join(r.choice("abcdefgh") for _ in range(n))
+    first, second = noise(50), noise(50)
+    rows = [*enumerate(empty, 100), (7, first + noise(80)), (3, noise(60) + first), (5, second + noise(70)), (9, noise(60) + second)]
+    for table in (rows, [*rows[: len(empty)], *rows[len(empty) + 2 :], *rows[len(empty) : len(empty) + 2]]):
+        found = repeated_passages.find_repeats(spark.createDataFrame(table, "doc_id long, text string").coalesce(1), "doc_id").collect()
+        assert sorted(((f["id"], f["n_bytes"], f["n_removed"]) for f in found), key=repr) == removed_by_definition(table)
+
+
 def test_signatures_of_odd_texts(spark):
     texts = ["The cat of the house is on a mat", "the CAT, of the house; is on a mat!", None, "", "...", "cat", "dog", "the " * 5000, "the cat of the house is in a box"]
     rows = spark.createDataFrame(enumerate(texts), "i int, text string").select("i", spot_signatures.signatures(F.col("text")).alias("s")).withColumn("f", spot_signatures.fingerprint(F.col("s"))).orderBy("i").collect()
