@@ -2,6 +2,7 @@
 
 import glob
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -127,6 +128,17 @@ def test_licences_are_found_and_inherited(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "id long, path string, text string"), "id").count() == 0
 
 
+def test_complete_licence_files_are_named(spark):
+    texts = dict(licenses.full_texts())
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "MPL-2.0", "Apache-2.0"]
+    # Each text is wrapped anew and starts with a made-up owner, as in a project's own copy.
+    wrapped = lambda text: "\n\n".join(textwrap.fill(part, 66) for part in text.split("\n\n"))
+    files = [row for n in names for row in ((n, f"{n}/LICENSE", f"Copyright (c) 2019 Jo Example\n\n{wrapped(texts[n])}"), (n, f"{n}/src/a.py", "print(1)"))]
+    files.append((None, "prose/LICENSE", "The cat of the house sat on the mat and looked at the rain in the garden for the rest of the day.\n" * 9))
+    found = licenses.scan_licenses(spark.createDataFrame(files, "id string, path string, text string"), "id").collect()
+    assert len(found) == len(files) and [(r["path"], r["license"]) for r in found if r["license"] != r["id"]] == []
+
+
 def test_forest_tells_keys_from_words(spark):
     r = random.Random(8)
     # Random characters made up for the test; none is a real credential.
