@@ -27,16 +27,33 @@ FEATURES = ["length", "digit_share", "upper_share", "kind_changes", "variety", "
 
 
 def find_candidates(files: DataFrame, keep: tuple[str, ...], path: str = "path", text: str = "text") -> DataFrame:
-    """Candidates in whole texts: the columns `keep`, then path, place (word number from 0), value, before and after.
+    """Candidates in whole texts: the columns `keep`, then path, place, part, value, before and after.
 
-    before and after hold the three words on either side. A null text has none.
+    place is the number of the blank-separated word and part the candidate's
+    number within it, both from 0. before and after hold what surrounds the
+    candidate: the rest of its word up to the next candidate or, where there is
+    none on that side, also the three words beyond. A null text has none.
     """
     words = files.where(F.col(text).rlike(CANDIDATE)).select(*keep, F.col(path).alias("path"), F.split(text, r"\s+").alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.when((F.length(w) >= 16) & w.rlike(CANDIDATE), i)), lambda i: i.isNotNull())
     one = words.select(*keep, "path", "words", F.explode(places).alias("place"))
     around = lambda start, end: F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.greatest(end - F.greatest(start, F.lit(1)), F.lit(0))), " ")
     at = F.col("place") + 1
-    return one.select(*keep, "path", "place", F.regexp_extract(F.get("words", F.col("place")), CANDIDATE, 0).alias("value"), around(at - 3, at).alias("before"), around(at + 1, at + 4).alias("after"))
+    word = F.get("words", F.col("place"))
+    joined = lambda *parts: F.concat_ws(" ", *(F.nullif(p, F.lit("")) for p in parts))
+
+    def surrounded(pieces: Column) -> Column:
+        """`pieces` are the parts of the word between its candidates, one more than there are candidates."""
+        last = F.size(pieces) - 2
+        return F.transform(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), lambda value, i: F.struct(
+            i.alias("part"), value.alias("value"),
+            F.when(i == 0, joined(around(at - 3, at), F.get(pieces, i))).otherwise(F.get(pieces, i)).alias("before"),
+            F.when(i == last, joined(F.get(pieces, i + 1), around(at + 1, at + 4))).otherwise(F.get(pieces, i + 1)).alias("after"),
+        ))
+
+    # The split word is bound to a lambda's variable, so that it is computed once per word.
+    found = F.flatten(F.transform(F.array(F.split(word, CANDIDATE)), surrounded))
+    return one.select(*keep, "path", "place", F.explode(found).alias("found")).select(*keep, "path", "place", "found.*")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:
@@ -51,7 +68,7 @@ def with_features(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({
         "length": F.least(length, F.lit(1000.0)), "digit_share": share("[0-9]"), "upper_share": share("[A-Z]"), "kind_changes": share(changes),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / length, "dictionary_share": 1 - covered / length,
-        "assigned": flag(F.col("before").rlike(r"[=:]\s*$")), "secret_near": flag(near.rlike(SECRET_WORDS)), "harmless_near": flag(near.rlike(HARMLESS_WORDS)),
+        "assigned": flag(F.col("before").rlike(r"[=:]\s*[\"']?$")), "secret_near": flag(near.rlike(SECRET_WORDS)), "harmless_near": flag(near.rlike(HARMLESS_WORDS)),
         "test_path": flag(F.col("path").rlike(TEST_PATH)), "config_path": flag(F.col("path").rlike(CONFIG_PATH)),
     })
 

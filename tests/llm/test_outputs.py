@@ -154,6 +154,19 @@ def test_forest_tells_keys_from_words(spark):
     assert secret_findings.judge(found, None).where("is_secret").count() == 400
 
 
+def test_every_key_of_a_word_is_a_candidate(spark):
+    # Keys made up for the test; none is a real credential.
+    a, b = "0a1b2c3d4e5f6a7b8c9d", "9f8e7d6c5b" * 4
+    texts = [(1, f'see {{"id":"{a}","token":"{b}"}} for more'), (2, f"{a},{b}"), (3, f"secret: {b}"), (4, "no key")]
+    found = secret_findings.find_candidates(spark.createDataFrame(texts, "id long, text string").withColumn("path", F.lit("x")), ("id",)).orderBy("id", "place", "part")
+    assert [tuple(r) for r in found.drop("path").collect()] == [
+        (1, 1, 0, a, 'see {"id":"', '","token":"'), (1, 1, 1, b, '","token":"', '"} for more'),
+        (2, 0, 0, a, "", ","), (2, 0, 1, b, ",", ""), (3, 1, 0, b, "secret:", ""),
+    ]
+    near = secret_findings.with_features(found).where("id = 1").orderBy("part").collect()
+    assert [(r["assigned"], r["secret_near"]) for r in near] == [(1.0, 1.0), (1.0, 1.0)]
+
+
 def test_warc_derivatives_refer_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title><script>x()</script></head><body><p>Café</p></body></html>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n{page}".encode("latin-1")
