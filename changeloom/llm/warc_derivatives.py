@@ -1,7 +1,7 @@
 """Derive metadata and plain-text records from WARC response records.
 
 For every response two records are made: a `metadata` record with the
-response's HTTP headers and digests, and a `conversion` record with the page's
+response's WARC fields, HTTP headers and digests, and a `conversion` record with the page's
 text. Both name the response in WARC-Refers-To and carry its URI and date, so
 the derivatives can be stored apart from the crawl and traced back to it.
 """
@@ -23,6 +23,8 @@ BREAKS = re.compile(r"</?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|title|article|sect
 TAGS = re.compile(r"<[!/?a-zA-Z][^>]*>")
 BLANKS = re.compile(r"[^\S\n]+")
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
+# Fields of a response that its derivatives carry in their own heads.
+LINKED = {"warc-record-id", "warc-target-uri", "warc-date"}
 RESULT = "array<struct<type:string,record_id:string,refers_to:string,target_uri:string,digest:string,record:binary>>"
 
 
@@ -37,10 +39,10 @@ def sha1_digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def parse_head(head: bytes) -> tuple[str, dict[str, str]]:
-    """First line and header fields (names in lower case; the last of repeated ones)."""
+def parse_head(head: bytes) -> tuple[str, list[tuple[str, str]]]:
+    """First line and all header fields in order, names in lower case."""
     lines = head.decode("utf-8", "replace").split("\r\n")
-    return lines[0], {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:]) if k.strip()}
+    return lines[0], [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines[1:]) if k.strip()]
 
 
 def build_record(kind: str, source: dict[str, str], content_type: str, block: bytes, more: dict[str, str]) -> dict:
@@ -59,16 +61,17 @@ def build_record(kind: str, source: dict[str, str], content_type: str, block: by
 def derive(record: bytes | None) -> list[dict]:
     """The metadata and conversion records of one response; nothing for other or broken records."""
     head, found, block = (record or b"").partition(b"\r\n\r\n")
-    version, source = parse_head(head)
+    version, source_fields = parse_head(head)
+    source = dict(source_fields)
     if not found or not version.startswith("WARC/") or source.get("warc-type") != "response":
         return []
     length = source.get("content-length", "")
     block = block[: int(length)] if length.isdecimal() else block
     http_head, _, payload = block.partition(b"\r\n\r\n")
-    status, http = parse_head(http_head)
-    notes = {"http-status": status, **{f"http-{k}": v for k, v in http.items()}, "source-block-digest": source.get("warc-block-digest", ""),
-             "source-payload-digest": source.get("warc-payload-digest", ""), "payload-digest": sha1_digest(payload)}
-    metadata = build_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in notes.items() if v).encode(), {})
+    status, http_fields = parse_head(http_head)
+    http = dict(http_fields)
+    notes = [("http-status", status), *((f"http-{k}", v) for k, v in http_fields), *((f"source-{k.removeprefix('warc-')}", v) for k, v in source_fields if k not in LINKED), ("payload-digest", sha1_digest(payload))]
+    metadata = build_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in notes).encode(), {})
     named = CHARSET.search(http.get("content-type", ""))
     try:
         markup = payload.decode(named[1] if named else "utf-8", "replace")

@@ -183,6 +183,18 @@ def test_warc_derivatives_refer_to_their_response(spark):
     assert open(glob.glob(f"{path}/part-*")[0], "rb").read().count(b"WARC/1.1\r\n") == 2
 
 
+def test_metadata_keeps_every_header_of_the_response():
+    # A response made up for the test.
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nVia: x\r\nSet-Cookie: b=2\r\nX-Empty:\r\n\r\nhello"
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-IP-Address: 192.0.2.7\r\nWARC-Concurrent-To: <urn:x:2>\r\nWARC-Concurrent-To: <urn:x:3>\r\n\r\n"
+    metadata, _ = warc_derivatives.derive(head + http)
+    lines = metadata["record"].decode().split("\r\n\r\n", 1)[1].split("\r\n")
+    assert lines[:9] == [
+        "http-status: HTTP/1.1 200 OK", "http-set-cookie: a=1", "http-via: x", "http-set-cookie: b=2", "http-x-empty: ",
+        "source-type: response", "source-ip-address: 192.0.2.7", "source-concurrent-to: <urn:x:2>", "source-concurrent-to: <urn:x:3>",
+    ]
+
+
 def test_pipeline_over_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for _, apply in corpus_pipeline.STAGES[:-1]:
