@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,14 +39,28 @@ ROUNDS = 6
 # How the byte-pair vocabulary expects text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of blanks, as the pattern's \s has them, that are too long for its look-ahead; the last blank belongs to what follows.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
-@lru_cache(maxsize=2)
-def encoding(vocabulary: bytes):
+
+@lru_cache(maxsize=4)
+def encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN):
     """The tokenizer of a rank file's content; one per Python worker."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("shards", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("shards", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(text: str, vocabulary: bytes) -> list[int]:
+    """Token ids of a text of any length. Very long runs of blanks are merged by themselves, which gives the same ids."""
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding(vocabulary).encode_ordinary(text[at : run.start()])
+        ids += encoding(vocabulary, r"(?s).+").encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + encoding(vocabulary).encode_ordinary(text[at:])
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -112,7 +127,7 @@ def pack_sequences(docs: DataFrame, row_id: str, text: str, vocabulary: bytes, s
     schema = StructType([*StructType.fromDDL("part int, place long").fields, StructField("docs", ids), *StructType.fromDDL("checksum long, tokens binary").fields])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoding(vocabulary).encode_ordinary, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         rest, owners, held_ends, place = np.empty(0, "<u2"), [], np.empty(0, np.int64), 0
 
         def emit(tokens: np.ndarray, ends: list[int], names: list) -> pa.RecordBatch:
@@ -132,7 +147,7 @@ def pack_sequences(docs: DataFrame, row_id: str, text: str, vocabulary: bytes, s
             kind = batch.column(0).type
             for at in range(0, len(batch), 256):
                 names = owners + batch.column(0).slice(at, 256).to_pylist()
-                pieces = [np.array(encode(t or "") + [END_OF_TEXT], "<u2") for t in batch.column(1).slice(at, 256).to_pylist()]
+                pieces = [np.array(encode(t or "", vocabulary) + [END_OF_TEXT], "<u2") for t in batch.column(1).slice(at, 256).to_pylist()]
                 ends = np.concatenate((held_ends, len(rest) + np.cumsum([len(p) for p in pieces])))
                 tokens = np.concatenate([rest, *pieces])
                 full = len(tokens) // sequence_tokens * sequence_tokens
