@@ -1,9 +1,10 @@
 """Derive metadata and plain-text records from WARC response records.
 
-For every response two records are made: a `metadata` record with the
-response's WARC fields, HTTP headers and digests, and a `conversion` record with the page's
-text. Both name the response in WARC-Refers-To and carry its URI and date, so
-the derivatives can be stored apart from the crawl and traced back to it.
+Every response gives a `metadata` record with its WARC fields, HTTP headers
+and digests and, unless it is an image or other data, a `conversion` record
+with the page's text. Both name the response in WARC-Refers-To and carry its
+URI and date, so the derivatives can be stored apart from the crawl and traced
+back to it.
 """
 
 from __future__ import annotations
@@ -13,28 +14,109 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
-BREAKS = re.compile(r"</?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|title|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-TAGS = re.compile(r"<[!/?a-zA-Z][^>]*>")
+from changeloom.llm.tables import free_name
+
+TAG = re.compile(r"<(?:(!--)|/?([a-zA-Z][a-zA-Z0-9]*)|[!/?])")
+# Elements whose content is not shown, with the start of what closes them.
+HIDDEN = {name: re.compile(f"</{name}", re.I) for name in ("script", "style", "template", "noscript")}
+BLOCKS = set("p br div li ul ol h1 h2 h3 h4 h5 h6 tr table title article section nav header footer blockquote pre".split())
 BLANKS = re.compile(r"[^\S\n]+")
-CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
+CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+# Bytes of a page in which its markup may name the character set.
+DECLARED_WITHIN = 4096
+BYTE_ORDER_MARKS = {b"\xef\xbb\xbf": "utf-8", b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16"}
 # Fields of a response that its derivatives carry in their own heads.
 LINKED = {"warc-record-id", "warc-target-uri", "warc-date"}
 RESULT = "array<struct<type:string,record_id:string,refers_to:string,target_uri:string,digest:string,record:binary>>"
 
 
 def page_text(markup: str) -> str:
-    """Visible text of an HTML page, one line per block, blanks squeezed."""
-    plain = html.unescape(TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", markup))))
-    lines = (BLANKS.sub(" ", line).strip() for line in plain.split("\n"))
+    """Visible text of an HTML page, one line per block, blanks squeezed.
+
+    The markup is read once from start to end. A comment, tag or hidden
+    element that is never closed reaches to the end.
+    """
+    shown, at = [], 0
+    while tag := TAG.search(markup, at):
+        shown.append(markup[at : tag.start()])
+        name = (tag[2] or "").lower()
+        end = markup.find("-->" if tag[1] else ">", tag.end())
+        if name in HIDDEN and markup[tag.start() + 1] != "/" and end >= 0:
+            closing = HIDDEN[name].search(markup, end)
+            end = markup.find(">", closing.end()) if closing else -1
+        if end < 0:
+            break
+        shown.append("\n" if name in BLOCKS else " " if tag[1] or name in HIDDEN else "")
+        at = end + (3 if tag[1] else 1)
+    else:
+        shown.append(markup[at:])
+    lines = (BLANKS.sub(" ", line).strip() for line in html.unescape("".join(shown)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def without_chunks(body: bytes) -> bytes:
+    """Body of a chunked transfer, as far as it is complete; one stored without its chunk sizes is returned as it is."""
+    parts, at = [], 0
+    while (line := body.find(b"\r\n", at, at + 100)) >= 0:
+        try:
+            size = int(body[at:line].partition(b";")[0], 16)
+        except ValueError:
+            break
+        if not size:
+            return b"".join(parts)
+        parts.append(body[line + 2 : line + 2 + size])
+        at = line + 4 + size
+    return b"".join(parts) if parts else body
+
+
+def unpacked(body: bytes, coding: str) -> bytes | None:
+    """Body without its content coding, as far as it can be read; None for an unknown coding or broken data.
+
+    Crawlers often store bodies unpacked under their old headers, so a gzip body without gzip's mark is taken as plain.
+    """
+    for name in reversed([c.strip().lower() for c in coding.split(",")]):
+        if name in ("", "identity") or "gzip" in name and not body.startswith(b"\x1f\x8b"):
+            continue
+        if name not in ("gzip", "x-gzip", "deflate"):
+            return None
+        plain = None
+        for kind in (47, -15):  # with a gzip or zlib head, or bare
+            try:
+                plain = zlib.decompressobj(kind).decompress(body)
+                break
+            except zlib.error:
+                continue
+        if plain is None:
+            return None
+        body = plain
+    return body
+
+
+def text_of(http: dict[str, str], payload: bytes) -> str | None:
+    """Plain text of a response; None unless it is HTML or other text that can be read. Without a type it counts as HTML."""
+    kind = http.get("content-type", "text/html").partition(";")[0].strip().lower()
+    if not (kind.startswith("text/") or kind == "application/xhtml+xml"):
+        return None
+    body = without_chunks(payload) if "chunked" in http.get("transfer-encoding", "").lower() else payload
+    body = unpacked(body, http.get("content-encoding", ""))
+    if body is None:
+        return None
+    named = CHARSET.search(http.get("content-type", "")) or ("html" in kind and CHARSET.search(body[:DECLARED_WITHIN].decode("latin-1"))) or None
+    charset = next((c for mark, c in BYTE_ORDER_MARKS.items() if body.startswith(mark)), named[1] if named else "utf-8")
+    try:
+        markup = body.decode(charset, "replace")
+    except (LookupError, UnicodeError):
+        markup = body.decode("utf-8", "replace")
+    markup = markup.removeprefix("\ufeff")
+    return page_text(markup) if "html" in kind else markup
+
+
 def sha1_digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -59,7 +141,7 @@ def build_record(kind: str, source: dict[str, str], content_type: str, block: by
 
 
 def derive(record: bytes | None) -> list[dict]:
-    """The metadata and conversion records of one response; nothing for other or broken records."""
+    """The metadata record of one response, and the conversion record if it holds text; nothing for other or broken records."""
     head, found, block = (record or b"").partition(b"\r\n\r\n")
     version, source_fields = parse_head(head)
     source = dict(source_fields)
@@ -72,12 +154,9 @@ def derive(record: bytes | None) -> list[dict]:
     http = dict(http_fields)
     notes = [("http-status", status), *((f"http-{k}", v) for k, v in http_fields), *((f"source-{k.removeprefix('warc-')}", v) for k, v in source_fields if k not in LINKED), ("payload-digest", sha1_digest(payload))]
     metadata = build_record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in notes).encode(), {})
-    named = CHARSET.search(http.get("content-type", ""))
-    try:
-        markup = payload.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
-        markup = payload.decode("utf-8", "replace")
-    text = page_text(markup) if "html" in http.get("content-type", "html") else markup
+    text = text_of(http, payload)
+    if text is None:
+        return [metadata]
     linked = {"WARC-Concurrent-To": metadata["record_id"], "WARC-Source-Payload-Digest": source.get("warc-payload-digest", "")}
     return [metadata, build_record("conversion", source, "text/plain; charset=utf-8", text.encode(), linked)]
 
@@ -94,13 +173,16 @@ def derivatives_of(record: Column) -> Column:
 
 
 def derive_records(responses: DataFrame, record: str = "record", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Two rows per response record: the columns `keep`, then type, record_id, refers_to, target_uri, digest and record.
+    """One or two rows per response record, the second for its text: the columns `keep`, then type, record_id, refers_to, target_uri, digest and record.
 
     Requests, other record types, nulls and records without a complete header
-    have no derivatives. Repeated responses give repeated rows.
+    have no derivatives. Repeated responses give repeated rows. Where `keep` has
+    a column of the same name, the record's gets an underscore in front.
     """
-    made = responses.select(*keep, F.explode(derivatives_of(F.col(record))).alias("made"))
-    return made.select(*keep, "made.*")
+    kept = responses.select(*keep)
+    made = responses.select(*keep, F.explode(derivatives_of(F.col(record))).alias(free_name(kept, "made")))
+    fields = made.schema[made.columns[-1]].dataType.fieldNames()
+    return made.select(*keep, *[F.col(made.columns[-1])[name].alias(free_name(kept, name)) for name in fields])
 
 
 def write_warc(records: DataFrame, path: str) -> None:
