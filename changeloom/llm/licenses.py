@@ -91,7 +91,8 @@ def scan_licenses(files: DataFrame, row_id: str, path: str = "path", text: str =
 
     inherited_from is the directory whose licence file applies, or null if the
     file states its licence itself. A file without either has null in all
-    three. A licence file's likeness to a full text counts before its single
+    three. A licence file whose terms match no template still applies to its
+    directory, so what lies there has a null licence and takes none from above. A licence file's likeness to a full text counts before its single
     lines, which several licences may share. A null text states nothing; a null path inherits nothing. Files may
     repeat; each has its own row.
     """
@@ -114,7 +115,8 @@ def scan_licenses(files: DataFrame, row_id: str, path: str = "path", text: str =
         stated.withColumn("id", F.xxhash64("statement")).join(scores, "id").where("is_whole OR NOT is_full")
         .groupBy("row", "path", "is_licence", "directory").agg(F.max(F.struct("is_full", "score", "license")).alias("own")), "licences-stated"
     )
-    by_directory = own.where("is_licence").groupBy(F.col("directory").alias("above")).agg(F.max("own").alias("given"))
+    named = own.where("is_licence").groupBy(F.col("directory").alias("above")).agg(F.max("own").alias("given"))
+    by_directory = found.where("is_licence").select(F.col("directory").alias("above")).distinct().join(named, "above", "left")
     above = found.select("directory").distinct().select("directory", F.explode(ancestors(F.col("directory"))).alias("above")).join(by_directory, "above")
     nearest = above.groupBy("directory").agg(F.max(F.struct(F.length("above").alias("depth"), "above", "given")).alias("nearest"))
     stating = own.select(F.col("row").alias("r"), F.col("path").alias("p"), "own")
