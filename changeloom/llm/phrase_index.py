@@ -21,6 +21,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from changeloom.llm.tables import lower_ascii, stage, with_row_id
 
 SEGMENT_WORDS = 2_000_000
+# Free places between two documents of a segment, so that no match spans both.
+DOCUMENT_GAP = 16
 # A larger vocabulary of search words is joined by a shuffle instead.
 MAX_BROADCAST_BYTES = 8_000_000
 # Maps bytes to lower case, and those of ASCII characters other than letters and digits to spaces.
@@ -47,7 +49,7 @@ def build_index(docs: DataFrame, row_id: str, text: str = "text", segment_words:
 
     Two kinds of rows share a segment: one per word (term, n, positions as
     packed differences) and one per document (its id, first position and
-    number of words). Documents lie one position apart, so no phrase spans two.
+    number of words). Documents lie DOCUMENT_GAP positions apart.
     A null text is a document without words.
     """
     id_type = docs.schema[row_id].dataType
@@ -61,13 +63,13 @@ def build_index(docs: DataFrame, row_id: str, text: str = "text", segment_words:
         def close() -> Iterator[pa.RecordBatch]:
             name = uuid.uuid4().hex
             lengths = np.array(counts, np.int64)
-            first = np.concatenate(([0], np.cumsum(lengths + 1)[:-1]))
+            first = np.concatenate(([0], np.cumsum(lengths + DOCUMENT_GAP)[:-1]))
             all_ids = pa.concat_arrays(ids)
             yield record(all_ids, name, pa.nulls(len(first), pa.string()), lengths, first, pa.nulls(len(first), pa.binary()))
             if not vocabulary:
                 return
             terms = np.concatenate(numbers)
-            places = np.arange(len(terms)) + np.repeat(np.arange(len(lengths)), lengths)
+            places = np.arange(len(terms)) + np.repeat(DOCUMENT_GAP * np.arange(len(lengths)), lengths)
             order = np.argsort(terms, kind="stable")
             used = np.bincount(terms, minlength=len(vocabulary))
             ends = np.cumsum(used)
@@ -184,6 +186,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 2) -> DataFra
     word within `slop` words of its place as seen from the phrase's rarest
     word; exact matches included). Without phrases no document has a match.
     """
+    if 2 * slop >= DOCUMENT_GAP:
+        raise ValueError(f"slop has to be below {DOCUMENT_GAP // 2}")
     used = phrases.select(F.explode("words").alias("term")).distinct()
     if (used.agg(F.sum(F.octet_length("term") + 16)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         used = F.broadcast(used)
