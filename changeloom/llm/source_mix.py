@@ -7,7 +7,9 @@ method: the probabilities are moved along directions that leave both the
 number of documents and the number of words unchanged until they reach 0 or 1,
 so the sample hits both totals. Blocks of documents are settled side by side;
 a few undecided ones of each block meet in the next pass, and for the last few
-of a source the choice that comes nearest to both totals is taken.
+of a source the choice that comes nearest to both totals is taken. Where that
+is still off, because one document holds much of its source, one document is
+taken in part.
 """
 
 from __future__ import annotations
@@ -24,11 +26,14 @@ MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 BLOCK_ROWS = 4096
 LANDING_ROWS = 12
+# A source further from its target than this share takes one document in part.
+TOLERANCE = 0.01
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than spaces, tabs and line breaks; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -116,10 +121,30 @@ def balanced_copies(rows: DataFrame) -> DataFrame:
         pending = settled.where("chance NOT IN (0, 1)").withColumn("block", F.lit(0).cast("long"))
 
 
+def with_part(sampled: DataFrame) -> DataFrame:
+    """Words taken of every row as `taken`: whole copies, except for one row of a source that would miss its target.
+
+    A source that is short takes more of the row with the most words left, and
+    one that is over takes less of the row that gives most.
+    """
+    words = F.col("size") * F.col("copies")
+    sources = sampled.groupBy("source").agg(
+        (F.round(F.first("target")) - F.sum(words)).cast("long").alias("missing"), F.first("target").alias("wanted"),
+        F.max(F.struct((F.col("size") * MAX_REPEATS - words).alias("words"), "mark", "row")).alias("roomy"), F.max(F.struct(words.alias("words"), "mark", "row")).alias("full"),
+    )
+    off = sources.where(F.abs("missing") > F.greatest(TOLERANCE * F.col("wanted"), F.lit(1.0)))
+    changes = off.select(
+        F.when(F.col("missing") > 0, F.col("roomy.row")).otherwise(F.col("full.row")).alias("at"),
+        F.when(F.col("missing") > 0, F.least("missing", "roomy.words")).otherwise(F.greatest("missing", -F.col("full.words"))).alias("change"),
+    )
+    return sampled.join(changes, F.col("row").eqNullSafe(F.col("at")), "left").withColumn("taken", words + F.coalesce("change", F.lit(0))).drop("at", "change")
+
+
 def mix(docs: DataFrame, row_id: str, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """How often the mix takes each document: (`row_id`, source, size, source_size, target, copies).
+    """How many words the mix takes of each document: (`row_id`, source, size, source_size, target, taken).
 
-    Documents are taken whole, at most MAX_REPEATS times. A null or wordless
+    Documents are taken whole, at most MAX_REPEATS times, but for one of a
+    source that would else be off its target. A null or wordless
     text has size 0 and is never taken; documents with a null source are a
     source of their own. An empty table gives an empty result.
     """
@@ -130,19 +155,22 @@ def mix(docs: DataFrame, row_id: str, key: str = "doc_id", source: str = "source
     ratio = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     joined = measured.join(targets.withColumnRenamed("source", "from"), F.col("source").eqNullSafe(F.col("from"))).drop("from")
     rated = joined.withColumn("whole", F.floor(ratio + 1e-9)).withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
-    sampled = balanced_copies(rated)
-    return sampled.select(F.col("row").alias(row_id), "source", "size", "source_size", "target", (F.col("whole") + F.col("chance").cast("long")).alias("copies"))
+    sampled = balanced_copies(rated).withColumn("copies", F.col("whole") + F.col("chance").cast("long"))
+    return with_part(sampled).select(F.col("row").alias(row_id), "source", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The mix itself: every document as often as it is taken."""
+    """The mix itself: every document as often as it is taken; of one taken in part, its first words."""
     rows, row = with_row_id(docs, key)
     often = free_name(docs, "_copies")
-    copies = mix(rows, row, key, source, text).where("copies > 0").select(row, F.sequence(F.lit(1), F.col("copies")).alias(often))
-    return rows.join(copies, row).select(*docs.columns, F.explode(often).alias(often)).select(*docs.columns)
+    lengths = F.transform(F.sequence(F.lit(0), F.col("taken") - 1, F.col("size")), lambda start: F.least(F.col("size"), F.col("taken") - start))
+    copies = mix(rows, row, key, source, text).where("taken > 0").select(row, F.transform(lengths, lambda n: F.when(n < F.col("size"), n)).alias(often))
+    words = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), F.col(often).cast("int")), " ")
+    repeated = rows.join(copies, row).select(*docs.columns, F.explode(often).alias(often))
+    return repeated.withColumn(text, F.when(F.col(often).isNull(), F.col(text)).otherwise(words)).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document: doc_id, size, source_size, target and taken."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix(docs, "doc_id").select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mix(docs, "doc_id").select("doc_id", "size", "source_size", "target", "taken")

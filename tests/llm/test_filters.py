@@ -129,8 +129,7 @@ def test_settling_keeps_both_totals():
 def test_mix_of_odd_rows(spark):
     docs = odd_docs(spark)
     rows = source_mix.mix(docs.withColumn("n", F.monotonically_increasing_id()), "n").collect()
-    assert len(rows) == docs.count() and all(0 <= r["copies"] <= 3 for r in rows)
-    assert all(r["copies"] == 0 for r in rows if r["size"] == 0)
+    assert len(rows) == docs.count() and all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
     mixed = source_mix.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert source_mix.mixed_documents(docs.where("false")).count() == 0
