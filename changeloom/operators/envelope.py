@@ -14,6 +14,10 @@ Two levels of acceptance exist:
 * object (`strict=False`): the body only has to be a JSON object; a field of
   the wrong JSON type then reads as null.
 
+Text after the object makes a body malformed at either level. Numbers keep
+their digits: those with a fraction or exponent are quoted before the parse,
+which would otherwise round them.
+
 The JSON text is parsed once per row. `from_json` sits under a generator
 (`inline`) so the optimizer cannot copy the parse into each pushed-down
 filter; downstream filters on table/type run on the parsed columns.
@@ -33,6 +37,13 @@ _PARSE_OPTIONS = {
     "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 }
 
+NUMBER_FIELDS = ("es", "id", "ts")
+# A number with a fraction or exponent where a JSON value can stand, and the same with all that lies before it.
+_FRACTION = r"[:\[,]\s*-?[0-9]+[.eE]"
+_UP_TO_FRACTION = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![0-9.eE]))*+)(-?[0-9]++[.eE][0-9.eE+-]*+)"""
+# The type map as it is written in the message.
+_RAW_TYPES = r"""(?s)"mysqlType"\s*:\s*(\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}|\[(?:[^\[\]"]++|"(?:[^"\\]++|\\.)*+")*+\])"""
+
 
 def _element_type(fields: Sequence[str] | None) -> str:
     if fields is None:
@@ -94,7 +105,10 @@ def parse_envelopes(
 
     text = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(F.when(utf8, text), schema, _PARSE_OPTIONS)
+    exact = text
+    if (data_fields is None and "data" in fields) or (old_fields is None and "old" in fields):
+        exact = F.when(text.rlike(_FRACTION), F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')).otherwise(text)
+    parsed = F.from_json(F.when(utf8, exact), schema, _PARSE_OPTIONS)
     staged = log.select(
         *keep,
         F.col("value").alias("_value"),
@@ -103,22 +117,18 @@ def parse_envelopes(
 
     body = F.col("_value").cast("string")
     env = F.col("_env")
+    field = lambda f: F.try_variant_get(F.try_parse_json(body), f"$.{f}", "variant")
+    is_number = lambda f: F.coalesce(F.schema_of_variant(field(f)).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
+    typed_fault = F.lit(None).cast("string")
     if strict:
-        wrong = F.concat_ws(
-            ", ",
-            *[
-                F.when(env[f].isNull() & F.get_json_object(body, f"$.{f}").isNotNull(), F.lit(f))
-                for f in CHECKED_FIELDS
-            ],
-        )
-        typed_fault = F.concat(F.lit("wrong JSON type for field(s): "), F.when(wrong != "", wrong).otherwise("?"))
-    else:
-        typed_fault = F.lit(None).cast("string")
+        found = {f: env[f].isNull() & F.get_json_object(body, f"$.{f}").isNotNull() for f in CHECKED_FIELDS}
+        wrong = F.concat_ws(", ", *[F.when(found[f] & ~is_number(f) if f in NUMBER_FIELDS else found[f], F.lit(f)) for f in CHECKED_FIELDS])
+        typed_fault = F.when(wrong != "", F.concat(F.lit("wrong JSON type for field(s): "), wrong))
     fault = (
         F.when(F.col("_value").isNull(), F.lit("null body"))
         .when(F.length("_value") == 0, F.lit("empty body"))
         .when(~F.col("_utf8"), F.lit("not valid UTF-8"))
-        .when(F.lit(strict) & ~F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False)), F.lit("malformed JSON"))
+        .when(~F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False)), F.lit("malformed JSON"))
         .when(env.isNotNull() & env["_corrupt"].isNull(), F.lit(None).cast("string"))
         .when(F.try_parse_json(body).isNull(), F.lit("malformed JSON"))
         .when(F.json_object_keys(body).isNull(), F.lit("JSON value is not an object"))
@@ -128,7 +138,13 @@ def parse_envelopes(
     out_cols: list[Column] = []
     for name in fields:
         c = env[name]
-        if name == "sqlType" and name not in text_fields:
+        if strict and name in NUMBER_FIELDS and name not in text_fields:
+            written = F.when(is_number(name), F.try_variant_get(F.try_parse_json(body), f"$.{name}", "decimal(38,9)").try_cast("bigint"))
+            c = F.coalesce(c, F.when(env["_corrupt"].isNotNull(), written))
+        elif name == "mysqlType":
+            raw = F.regexp_extract(body, _RAW_TYPES, 1)
+            c = F.when(F.get_json_object(raw, "$") == c, raw).otherwise(c)
+        elif name == "sqlType" and name not in text_fields:
             c = F.transform_values(c, lambda _k, v: v.try_cast("int"))
         out_cols.append(c.alias(name))
     return staged.select(*keep, *out_cols, fault.alias("fault"))

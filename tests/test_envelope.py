@@ -91,3 +91,23 @@ def test_filters_follow_exact_names(spark):
     assert sorted(r.offset for r in messages.filter_has_rows(spark, folder).collect()) == [0, 1, 2]
     routes = sorted((r.offset, r.route) for r in messages.split_by_table(spark, folder).collect())
     assert (0, "orders") in routes and (3, "orders") in routes and (1, "orders") not in routes
+
+
+def test_malformed_bodies_and_exact_numbers(spark):
+    bodies = [
+        b'{"table":"t"} xyz', b'{"es":1}{"es":2}', b'{"es": 1.0, "id": 2e1, "data": [{"a": 1.10000000000000000001, "b": -12345678901234567890123, "c": "x, 1.5\\" : 2.50"}]}',
+        b'{"es": 3, "sqlType": [], "mysqlType": {"id": "bigint(20)",  "n": "enum(\'}\')"}}', b'{"es": [1]}', b'{"es": null, "ts": 12}  ',
+    ]
+    b = LogBuilder()
+    for value in bodies:
+        b.add(value)
+    folder = tables_folder(spark, b.rows)
+    log = read_log(spark, f"{folder}/binlog_messages.parquet")
+    assert {r.offset for r in parse_envelopes(log, ["table"], strict=False).where("fault is not null").collect()} == {0, 1}
+    assert {r.offset: r.reason for r in messages.quarantine_bad_messages(spark, folder).collect()} == {
+        0: "malformed JSON", 1: "malformed JSON", 4: "wrong JSON type for field(s): es",
+    }
+    rows = {r.offset: r for r in messages.parse_changelog(spark, folder).collect()}
+    assert (rows[2].es, rows[2].id, rows[2].data) == (1, 20, [{"a": "1.10000000000000000001", "b": "-12345678901234567890123", "c": 'x, 1.5" : 2.50'}])
+    assert rows[3].mysqlType == '{"id": "bigint(20)",  "n": "enum(\'}\')"}' and rows[3].sqlType is None
+    assert (rows[5].es, rows[5].ts) == (None, 12)
