@@ -8,6 +8,8 @@ from `timestamp_millis`, which is zone-free as well.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,11 @@ def instant(ms: Column | str) -> Column:
     return F.timestamp_millis(readable_ms(ms))
 
 
+def from_micros(micros: int) -> datetime:
+    """Epoch microseconds as a Python datetime, for code that works on single rows."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def epoch_ms(ts: Column | str) -> Column:
     """A timestamp (instant) as epoch milliseconds."""
     return F.unix_millis(_col(ts))

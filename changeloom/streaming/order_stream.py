@@ -1,96 +1,188 @@
 """The order-to-detail session join on the log read as a stream.
 
-Rows are de-duplicated per queue position within the watermark, then grouped
-by order code into session windows of born time with a 60-second gap. In
-append mode a session is emitted once, after the watermark passes its end;
-the watermark delay is the allowed lateness and must cover the input's
-disorder, since rows behind it are dropped. Only order rows are buffered per
-session (a code has one order insert, plus any retries); detail rows are
-reduced to a count and a piece sum as they arrive.
+Orders and details of one code form sessions of born time with a 60-second
+gap. Each code keeps its open rows in state; an event-time timer at a
+session's possible end joins the session and gives its rows out once. Rows
+arrive in any order, and a replayed queue position counts once. A row that
+arrives behind the watermark, when its session may already be out, is not
+dropped: it comes out marked as late, with its place in the log.
+
+Every micro-batch adds one entry to the state of each code it touches, so a
+session with very many rows costs no more per row than a short one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from changeloom.functions import times
-from changeloom.plans.order_details import DETAIL_FIELDS, DETAIL_TABLE, ORDER_FIELDS, ORDER_TABLE
 from changeloom.operators.envelope import accepted, parse_envelopes
+from changeloom.plans.order_details import DETAIL_FIELDS, DETAIL_TABLE, GAP_MICROS, ORDER_FIELDS, ORDER_TABLE
 from changeloom.schemas import POSITION
+from changeloom.sources.log import read_log
+
+PLACE = [*POSITION, "pos"]
+KEPT = "t long, is_order boolean, id long, hour int, order_type int, amount long, topic string, queue_id int, offset long, pos int"
+LATE = "late struct<topic:string,queue_id:int,offset:long,pos:int>"
+TOTALS = "out_order_id long, session_start timestamp, hour int, order_type int, detail_num long, sku_piece_num long"
+PAIRS = "out_order_code string, session_start timestamp, out_order_id long, detail_id long"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _integer(c):
     return F.when(times.is_integer_text(F.trim(c)), F.trim(c).try_cast("bigint"))
 
 
-def session_totals_stream(log: DataFrame, lateness: str, gap: str = "60 seconds") -> DataFrame:
-    """Per order id and session holding a detail: hour, type, line count and pieces (append mode)."""
+def session_rows_stream(log: DataFrame, lateness: str) -> DataFrame:
+    """Order and detail rows of a log stream, with the columns that sessions are joined by."""
     fields = sorted(set(ORDER_FIELDS) | set(DETAIL_FIELDS))
-    # The watermark is declared on the raw log, so every delivered row
-    # (including an end-of-input marker without a body) advances it.
+    # The watermark is declared on the raw log, so that every delivered row advances it.
     log = log.withWatermark("born_ts", lateness)
-    parsed = accepted(parse_envelopes(log, ["table", "type", "es", "data"], strict=True, data_fields=fields, keep=[*POSITION, "born_ts"]))
+    parsed = accepted(parse_envelopes(log, ["table", "type", "es", "data"], strict=False, data_fields=fields, keep=[*POSITION, "born_ts"], text_fields=["es"]))
     msgs = parsed.where((F.col("type") == "INSERT") & F.col("table").isin(ORDER_TABLE, DETAIL_TABLE))
-    msgs = msgs.dropDuplicatesWithinWatermark(POSITION)
-    rows = msgs.select("born_ts", "table", "es", F.explode("data").alias("row")).where(F.col("row.out_order_code").isNotNull())
-    is_order = F.col("table") == ORDER_TABLE
-    hour_ms = times.epoch_text_ms(times.resolve_time_text(F.col("row.input_date"), F.col("es")))
-    order = F.struct(
-        _integer(F.col("row.id")).alias("id"),
-        times.hour_key(hour_ms).alias("hour"),
-        F.col("row.order_type").try_cast("int").alias("order_type"),
-    )
-    sessions = rows.groupBy(F.col("row.out_order_code").alias("code"), F.session_window("born_ts", gap).alias("s")).agg(
-        F.sum(F.when(~is_order, 1).otherwise(0)).cast("bigint").alias("detail_num"),
-        F.sum(F.when(~is_order, F.coalesce(_integer(F.col("row.amount")), F.lit(0))).otherwise(0)).cast("bigint").alias("sku_piece_num"),
-        F.collect_list(F.when(is_order & _integer(F.col("row.id")).isNotNull(), order)).alias("orders"),
-    )
-    ids = F.array_distinct(F.transform("orders", lambda o: o["id"]))
-    per_id = F.transform(
-        ids,
-        lambda i: F.struct(
-            i.alias("id"),
-            F.array_max(F.transform(F.filter("orders", lambda o: o["id"] == i), lambda o: o["hour"])).alias("hour"),
-            F.array_max(F.transform(F.filter("orders", lambda o: o["id"] == i), lambda o: o["order_type"])).alias("order_type"),
-        ),
-    )
-    out = sessions.where(F.col("detail_num") > 0).select("s", "detail_num", "sku_piece_num", F.explode(per_id).alias("o"))
-    return out.select(
-        F.col("o.id").alias("out_order_id"),
-        F.col("s.start").alias("session_start"),
-        F.col("o.hour").alias("hour"),
-        F.col("o.order_type").alias("order_type"),
-        "detail_num",
-        "sku_piece_num",
+    rows = msgs.select(*POSITION, F.unix_micros("born_ts").alias("t"), "table", "es", F.posexplode("data").alias("pos", "row")).where(F.col("row.out_order_code").isNotNull())
+    hour_ms = times.epoch_text_ms(times.resolve_time_text(F.col("row.input_date"), _integer(F.col("es"))))
+    return rows.select(
+        F.col("row.out_order_code").alias("code"), "t", (F.col("table") == ORDER_TABLE).alias("is_order"), _integer(F.col("row.id")).alias("id"),
+        times.hour_key(hour_ms).alias("hour"), F.col("row.order_type").try_cast("int").alias("order_type"), _integer(F.col("row.amount")).alias("amount"), *PLACE,
     )
 
 
-def run_order_detail_stream(
+class SessionJoin(StatefulProcessor):
+    """Collects the rows of each code and joins every session once it is over."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getMapState("open", "first string", f"rows array<struct<{KEPT}>>")
+
+    def joined(self, code: str, start: int, rows: list[Row]) -> Iterator[Row]:
+        """Results of one whole session, without the column `late`."""
+        raise NotImplementedError
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        fresh = []
+        for row in rows:
+            if row.t < watermark * 1000:
+                yield self.late(row)
+            else:
+                fresh.append(row)
+        if not fresh:
+            return
+        fresh.sort(key=lambda r: (r.t, r.topic, r.queue_id, r.offset, r.pos))
+        first = fresh[0]
+        kept = [tuple(row[f] for f in ("t", "is_order", "id", "hour", "order_type", "amount", *PLACE)) for row in fresh]
+        entry = (f"{first.t}/{first.topic}/{first.queue_id}/{first.offset}/{first.pos}",)
+        # A replayed row may have started an entry before.
+        if self.open.containsKey(entry):
+            kept += [tuple(row) for row in self.open.getValue(entry)[0]]
+        self.open.updateValue(entry, (kept,))
+        for row, after in zip(fresh, [*fresh[1:], None]):
+            if after is None or after.t - row.t > GAP_MICROS:
+                self.wake(row.t)
+
+    def wake(self, last: int) -> None:
+        """Look again when no row in time can join a session that ends at `last`."""
+        self.handle.registerTimer((last + GAP_MICROS) // 1000 + 1)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        entries = list(self.open.iterator())
+        rows = {tuple(row[6:]): row for _, (batch,) in entries for row in batch}
+        ordered = sorted(rows.values(), key=lambda r: r[0])
+        watermark, session, left = timerValues.getCurrentWatermarkInMs() * 1000, [], []
+        for row, after in zip(ordered, [*ordered[1:], None]):
+            session.append(row)
+            if after is None or after[0] - row[0] > GAP_MICROS:
+                if row[0] + GAP_MICROS < watermark:
+                    yield from (Row(**dict(zip(self.columns, result)), late=None) for result in self.joined(key[0], session[0][0], session))
+                else:
+                    left += session
+                session = []
+        if len(left) == len(ordered):
+            return
+        for entry, _ in entries:
+            self.open.removeKey(entry)
+        if left:
+            self.open.updateValue((f"{left[0][0]}/left",), ([tuple(row) for row in left],))
+
+    def late(self, row: Row) -> Row:
+        return Row(**dict.fromkeys(self.columns), late=Row(**{f: row[f] for f in PLACE}))
+
+    def close(self) -> None:
+        pass
+
+
+class SessionTotals(SessionJoin):
+    """Per order id of a session with details: hour, type, number of lines and pieces."""
+
+    columns = ("out_order_id", "session_start", "hour", "order_type", "detail_num", "sku_piece_num")
+
+    def joined(self, code, start, rows):
+        orders, lines, pieces = {}, 0, 0
+        for t, is_order, number, hour, order_type, amount, *_ in rows:
+            if not is_order:
+                lines, pieces = lines + 1, pieces + (amount or 0)
+            elif number is not None:
+                known = orders.get(number, (None, None))
+                orders[number] = tuple(max((v for v in pair if v is not None), default=None) for pair in zip(known, (hour, order_type)))
+        if lines:
+            for number, (hour, order_type) in orders.items():
+                yield number, times.from_micros(start), hour, order_type, lines, pieces
+
+
+class SessionPairs(SessionJoin):
+    """Every pair of an order row and a detail row of a session."""
+
+    columns = ("out_order_code", "session_start", "out_order_id", "detail_id")
+
+    def joined(self, code, start, rows):
+        details = [row[2] for row in rows if not row[1]]
+        for row in rows:
+            if row[1]:
+                yield from ((code, times.from_micros(start), row[2], detail) for detail in details)
+
+
+def run_session_stream(
     spark,
     log_path: str,
     out_path: str,
+    late_path: str,
     checkpoint_path: str,
     lateness: str,
+    pairs: bool = False,
     available_now: bool = False,
     trigger_seconds: int = 3,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the session join; each closed session is appended once to `out_path`.
+    """Start the session join; each closed session's totals (or pairs) are appended once to `out_path`.
 
-    Each micro-batch's closed sessions go to partition batch_id=N, so a
-    redelivered batch rewrites its own rows instead of appending them again.
-    `lateness` must cover how far rows lie behind the newest one already read;
-    later ones are dropped.
+    Each micro-batch's results go to partition batch_id=N, so a redelivered
+    batch rewrites its own rows instead of appending them again. `lateness`
+    is how far rows may lie behind the newest one already read; the places of
+    rows further behind go to `late_path`.
     """
-    from changeloom.sources.log import read_log
-
-    stream = read_log(spark, log_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    totals = session_totals_stream(stream, lateness)
+    processor, schema = (SessionPairs(), PAIRS) if pairs else (SessionTotals(), TOTALS)
+    rows = session_rows_stream(read_log(spark, log_path, streaming=True, max_files_per_trigger=max_files_per_trigger), lateness)
+    joined = rows.groupBy("code").transformWithState(statefulProcessor=processor, outputStructType=f"{schema}, {LATE}", outputMode="Append", timeMode="EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            batch.where("late IS NULL").drop("late").write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+            batch.where("late IS NOT NULL").select("late.*").write.mode("overwrite").parquet(f"{late_path.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
-    writer = totals.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    writer = joined.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    # Timers and map state need this store; a query keeps the settings it starts with.
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
