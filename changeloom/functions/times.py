@@ -20,6 +20,9 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # in a bigint), less some days of room for zone shifts and window ends.
 MAX_EPOCH_MS = 9_223_372_000_000_000
 
+# The last millisecond of the year 9999.
+LAST_MS = 253_402_300_799_999
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

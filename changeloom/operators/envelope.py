@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeloom.functions import times
 from changeloom.schemas import CHECKED_FIELDS, ENVELOPE_FIELDS, ENVELOPE_TYPES, POSITION
 
 _PARSE_OPTIONS = {
@@ -197,6 +198,20 @@ def distinct_messages(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return df.distinct()
 
 
+def object_messages(log: DataFrame, fields: Sequence[str], keep: Sequence[str] = (*POSITION, "born_ts"), **options) -> DataFrame:
+    """One row per queue position whose body is a JSON object: `keep` and the envelope `fields`.
+
+    `es` is read whether quoted or not; it is null unless it is an integer
+    within the years 1970 to 9999.
+    """
+    parsed = accepted(parse_envelopes(log, fields, strict=False, keep=keep, text_fields=["es"] if "es" in fields else [], **options))
+    if "es" in fields:
+        text = F.col("es")
+        ms = F.when(text.rlike(times.INTEGER_TEXT), text.try_cast("bigint"))
+        parsed = parsed.withColumn("es", F.when(ms.between(0, times.LAST_MS), ms))
+    return distinct_messages(parsed)
+
+
 def filter_table(df: DataFrame, name: str = "out_order") -> DataFrame:
     """Messages of one source table, matched exactly; a null table is dropped."""
     return df.where(F.col("table") == F.lit(name))
