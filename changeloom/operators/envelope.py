@@ -198,17 +198,17 @@ def distinct_messages(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return df.distinct()
 
 
-def object_messages(log: DataFrame, fields: Sequence[str], keep: Sequence[str] = (*POSITION, "born_ts"), **options) -> DataFrame:
+def object_messages(log: DataFrame, fields: Sequence[str], keep: Sequence[str] = (*POSITION, "born_ts"), any_es: bool = False, **options) -> DataFrame:
     """One row per queue position whose body is a JSON object: `keep` and the envelope `fields`.
 
     `es` is read whether quoted or not; it is null unless it is an integer
-    within the years 1970 to 9999.
+    within the years 1970 to 9999, or any integer with `any_es`.
     """
     parsed = accepted(parse_envelopes(log, fields, strict=False, keep=keep, text_fields=["es"] if "es" in fields else [], **options))
     if "es" in fields:
         text = F.col("es")
         ms = F.when(text.rlike(times.INTEGER_TEXT), text.try_cast("bigint"))
-        parsed = parsed.withColumn("es", F.when(ms.between(0, times.LAST_MS), ms))
+        parsed = parsed.withColumn("es", ms if any_es else F.when(ms.between(0, times.LAST_MS), ms))
     return distinct_messages(parsed)
 
 
