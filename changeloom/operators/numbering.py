@@ -31,8 +31,9 @@ def file_bases(spark: SparkSession, path: str, order: Sequence[str], by: Sequenc
     return runs.select("file", *by, (F.coalesce(F.sum("held").over(before), F.lit(0)) - F.col("first")).alias("base"))
 
 
-def numbered(spark: SparkSession, path: str | list[str], schema: StructType, bases: DataFrame, by: Sequence[str] = (), number: str = "number") -> DataFrame:
+def numbered(spark: SparkSession, path: str | list[str], schema: StructType | str, bases: DataFrame, by: Sequence[str] = (), number: str = "number") -> DataFrame:
     """The written rows with their number, from 0, within `by`."""
     paths = [path] if isinstance(path, str) else path
-    rows = spark.read.schema(schema).parquet(*paths).select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
-    return rows.join(bases, ["file", *by]).select(*schema.fieldNames(), (F.col("place") + F.col("base")).alias(number))
+    written = spark.read.schema(schema).parquet(*paths)
+    rows = written.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return rows.join(bases, ["file", *by]).select(*written.columns, (F.col("place") + F.col("base")).alias(number))
