@@ -14,6 +14,7 @@ from changeloom.operators.envelope import accepted, distinct_messages, parse_env
 from changeloom.schemas import POSITION
 from changeloom.sources.log import read_log
 from changeloom.streaming.ledger import OnceJob, scope_of
+from changeloom.streaming.parts import PartTable
 
 WINDOW = ["table_name", "window_start", "window_end"]
 
@@ -31,6 +32,10 @@ def table_activity(log: DataFrame, size: str = "5 seconds", slide: str | None =
     return counts.select("table_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages", "data_rows", "top")
 
 
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*WINDOW).agg(F.sum("messages").alias("messages"), F.sum("data_rows").alias("data_rows"), F.max("top").alias("top"))
+
+
 class ActivityJob(OnceJob):
     def __init__(self, spark: SparkSession, out_path: str, ledger_path: str, scope: str, size: str, slide: str | None):
         super().__init__(spark, ledger_path, scope)
@@ -39,6 +44,10 @@ class ActivityJob(OnceJob):
     def write(self, fresh: DataFrame, part: str) -> None:
         table_activity(fresh, self.size, self.slide).write.mode("overwrite").parquet(f"{self.out_path}/{part}")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        PartTable(self.spark, self.out_path, _add_up).written()
+
 
 def run_activity_stream(
     spark: SparkSession,
@@ -60,6 +69,5 @@ def run_activity_stream(
 
 def read_activity(spark: SparkSession, out_path: str) -> DataFrame:
     """The report so far: one row per table and window."""
-    parts = spark.read.parquet(out_path).groupBy(*WINDOW)
-    whole = parts.agg(F.sum("messages").alias("messages"), F.sum("data_rows").alias("data_rows"), F.max("top").alias("top"))
+    whole = PartTable(spark, out_path, _add_up).read()
     return whole.select(*WINDOW, "messages", "data_rows", *[f"top.{c}" for c in POSITION])

@@ -47,7 +47,8 @@ class ForwardJob(OnceJob):
         fresh.persist()
         try:
             records, rejects = forward_records(fresh)
-            records.write.mode("overwrite").partitionBy("topic").parquet(f"{self.out_path}/{part}")
+            # Few files per topic and batch; large topics are split over several tasks.
+            records.hint("rebalance", "topic").write.mode("overwrite").partitionBy("topic").parquet(f"{self.out_path}/{part}")
             rejects.write.mode("overwrite").parquet(f"{self.reject_path}/{part}")
         finally:
             fresh.unpersist()
