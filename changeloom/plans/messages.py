@@ -18,7 +18,7 @@ from changeloom.functions.text import LEFT_LINE, RIGHT_LINE, connect_line, relab
 from changeloom.operators import combine, envelope, routing
 from changeloom.operators.envelope import accepted, distinct_messages, parse_envelopes
 from changeloom.operators.materialize import materialize
-from changeloom.schemas import LOG_COLUMNS, POSITION
+from changeloom.schemas import ENVELOPE_FIELDS, LOG_COLUMNS, POSITION
 from changeloom.sources.log import read_log, read_table, table_path, tag_filter, topic_scan
 
 EAST = "cdc.wms.east"
@@ -60,9 +60,13 @@ def encode_messages(spark: SparkSession, tables_dir: str, key_field: str = "id",
 
 
 def parse_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed log row as a typed change envelope, repeats included; the others go to the reject table."""
-    quarantine_bad_messages(spark, tables_dir)
-    return envelope.parse_changelog(_log(spark, tables_dir))
+    """Every well-formed log row as a typed change envelope, repeats included; the others go to the reject table.
+
+    The parsed log is stored, so that its bodies are read once for both.
+    """
+    parsed = materialize(parse_envelopes(_log(spark, tables_dir), keep=POSITION), "parsed")
+    materialize(envelope.rejected(parsed), "rejects")
+    return accepted(parsed).select(*POSITION, *ENVELOPE_FIELDS)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
