@@ -16,7 +16,9 @@ too many to sort at once. Three steps keep the work and the memory small:
    one residue modulo 8 is a difference cover for all suffixes that can tie.)
 
 Texts travel in compressed blocks of many documents; only anchors' hashes and
-frames are exchanged between blocks.
+frames are exchanged between blocks, each once per block however often it
+occurs there. A text longer than a block is cut into parts that overlap by 49
+bytes, and its parts are put together again at the end.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -43,37 +46,51 @@ BLOCK_BYTES = 4_000_000
 CHUNK_BYTES = 200_000
 BUCKET_BYTES = 64_000_000
 LEAST_BUCKETS = 32
-PIECE = "kind int, block string, bucket int, ids array<long>, sizes array<long>, data binary, extra binary"
+FRAMES_AT_ONCE = 100_000
+PIECE = "kind int, block string, bucket int, ids array<long>, sizes array<long>, data binary, extra binary, text string, part int"
+RESULT = "id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept_sha256 string"
 
 
-def make_blocks(docs: DataFrame, row_id: str, text: str) -> DataFrame:
-    """Pack documents into compressed blocks of about BLOCK_BYTES and stage them."""
+def make_blocks(docs: DataFrame, row_id: str, text: str, block_bytes: int) -> DataFrame:
+    """Pack documents into compressed blocks of about `block_bytes` and stage them; longer texts become several blocks."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
         ids, texts, held = [], [], 0
 
-        def close() -> pa.RecordBatch:
-            data = zstandard.ZstdCompressor(level=3).compress(b"".join(texts))
-            row = {"kind": 0, "block": uuid.uuid4().hex, "bucket": None, "ids": ids, "sizes": [len(t) for t in texts], "data": data, "extra": None}
+        def block(ids: list, texts: list, **part: object) -> pa.RecordBatch:
+            row = {"kind": 0, "block": uuid.uuid4().hex, "ids": ids, "sizes": [len(t) for t in texts], "data": compress(b"".join(texts)), **part}
             return pa.RecordBatch.from_pylist([row], PIECES)
 
         for batch in batches:
             for i, t in zip(batch.column(0), batch.column(1)):
+                whole = memoryview(t.as_buffer()) if t.is_valid else b""
+                if len(whole) > block_bytes:
+                    name = uuid.uuid4().hex
+                    for part, start in enumerate(range(0, len(whole), block_bytes)):
+                        yield block([i.as_py()], [whole[start : start + block_bytes + LENGTH - 1]], text=name, part=part)
+                    continue
                 ids.append(i.as_py())
-                texts.append((t.as_py() or "").encode("utf-8", "replace"))
-                held += len(texts[-1])
-                if held >= BLOCK_BYTES:
-                    yield close()
+                texts.append(bytes(whole))
+                held += len(whole) + 16
+                if held >= block_bytes:
+                    yield block(ids, texts)
                     ids, texts, held = [], [], 0
         if ids:
-            yield close()
+            yield block(ids, texts)
 
-    return stage(docs.select(F.col(row_id).cast("long"), text).mapInArrow(pack, PIECE), "text-blocks", "none")
+    return stage(docs.select(F.col(row_id).cast("long"), F.col(text).cast("binary")).mapInArrow(pack, PIECE), "text-blocks", "none")
 
 
 PIECES = pa.schema([
     ("kind", pa.int32()), ("block", pa.string()), ("bucket", pa.int32()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("data", pa.binary()), ("extra", pa.binary()),
+    ("text", pa.string()), ("part", pa.int32()),
 ])
+REMOVED = pa.schema([
+    ("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+    ("kept_sha256", pa.string()),
+])
+REMOVED_PARTS = pa.schema([*REMOVED, ("text", pa.string()), ("part", pa.int32()), ("data", pa.binary()), ("gone", pa.binary())])
 
 
 def pieces(rows: list[dict]) -> pa.Table:
@@ -112,16 +129,18 @@ def _chunk_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def anchor_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """First and last start of the strings that share an anchor, the anchor's place and its hash."""
-    found, low, first = [], 0, 0
-    for i, end in enumerate(ends.tolist()):
-        if end - low >= CHUNK_BYTES or i == len(ends) - 1:
-            if end - low >= LENGTH:
-                a, b, c, h = _chunk_runs(data[low:end], ends[first : i + 1] - low)
-                found.append((a + low, b + low, c + low, h))
-            low, first = end, i + 1
+    found = []
+    for low in range(0, max(len(data) - LENGTH + 1, 0), CHUNK_BYTES):
+        high = min(low + CHUNK_BYTES + LENGTH - 1, len(data))
+        own = ends[np.searchsorted(ends, low, side="right") : np.searchsorted(ends, high, side="right")]
+        a, b, c, h = _chunk_runs(data[low:high], own - low)
+        found.append((a + low, b + low, c + low, h))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*found))
+    first, last, anchor, hashes = (np.concatenate(x) for x in zip(*found))
+    # A run that goes on in the next chunk is one run.
+    new = np.flatnonzero(np.diff(anchor, prepend=-1))
+    return first[new], last[np.append(new[1:], len(last)) - 1] if len(last) else last, anchor[new], hashes[new]
 
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -133,22 +152,27 @@ def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarra
         yield int(own[order[a]]), order[a:b]
 
 
+def _distinct_anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Upper 40 bits of a bucket's hashes without repeats, which one each anchor has, and how often each occurs."""
+    return np.unique(hashes >> np.uint64(24), return_inverse=True, return_counts=True)
+
+
 def _anchor_hashes(blocks: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 hashes = anchor_runs(*open_block(row))[3]
-                rows = [
-                    {"kind": 1, "block": row["block"], "bucket": b, "data": hashes[own].view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()}
-                    for b, own in by_bucket(hashes, buckets)
-                ]
+                rows = []
+                for b, own in by_bucket(hashes, buckets):
+                    values, _, counts = _distinct_anchors(hashes[own])
+                    rows.append({"kind": 1, "block": row["block"], "bucket": b, "data": values.view(np.uint8).reshape(-1, 8)[:, :5].tobytes(), "extra": np.packbits(counts > 1).tobytes()})
                 yield from pieces(rows).to_batches()
 
     return blocks.mapInArrow(run, PIECE)
 
 
 def _mark_repeated(group: pa.Table) -> pa.Table:
-    """For each block's anchors of one bucket, a bit telling whether the anchor occurs elsewhere."""
+    """For each block's distinct anchors of one bucket, a bit telling whether the anchor occurs more than once in the corpus."""
     rows = group.to_pylist()
     counts = [len(r["data"]) // 5 for r in rows]
     wide = np.zeros((sum(counts), 8), np.uint8)
@@ -156,7 +180,7 @@ def _mark_repeated(group: pa.Table) -> pa.Table:
     values = wide.view("<u8").ravel()
     order = np.argsort(values, kind="stable")
     same = values[order][1:] == values[order][:-1]
-    repeated = np.zeros(len(values), bool)
+    repeated = np.concatenate([np.unpackbits(np.frombuffer(r["extra"], np.uint8), count=n) for r, n in zip(rows, counts)]).astype(bool)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True
     parts = np.split(repeated, np.cumsum(counts)[:-1])
@@ -174,20 +198,27 @@ def _frames(group: list[dict], buckets: int) -> Iterator[tuple]:
     for bucket, own in by_bucket(hashes, buckets):
         if bucket not in masks:
             continue
-        own = own[np.unpackbits(np.frombuffer(masks[bucket], np.uint8), count=len(own)).astype(bool)]
-        low = anchor[own] - (CHOICES - 1)
-        frames = padded[(low + CHOICES)[:, None] + np.arange(FRAME)]
-        bounds = np.stack((first[own] - low, last[own] - low), axis=1)
-        place = np.arange(FRAME)
-        frames[(place < bounds[:, :1]) | (place >= bounds[:, 1:] + LENGTH)] = 0
-        whole = np.ascontiguousarray(np.concatenate((frames, bounds.astype(np.uint8)), axis=1)).view(f"V{FRAME + 2}").ravel()
+        values, which, _ = _distinct_anchors(hashes[own])
+        own = own[np.unpackbits(np.frombuffer(masks[bucket], np.uint8), count=len(values)).astype(bool)[which]]
         docs = ranks[np.searchsorted(ends, first[own], side="right")]
         order = np.argsort(docs, kind="stable")
-        _, earliest, which = np.unique(whole[order], return_index=True, return_inverse=True)
-        frame_of = np.empty(len(own), np.int64)
-        frame_of[order] = which
-        kept = order[earliest]
-        yield bucket, frames[kept], bounds[kept], docs[kept], (first[own], last[own], low, docs), frame_of
+        own, docs = own[order], docs[order]
+        low = anchor[own] - (CHOICES - 1)
+        bounds = np.stack((first[own] - low, last[own] - low), axis=1)
+        place, kinds, found, frame_of = np.arange(FRAME), [], [], []
+        for at in range(0, len(own), FRAMES_AT_ONCE):
+            part = slice(at, at + FRAMES_AT_ONCE)
+            frames = padded[(low[part] + CHOICES)[:, None] + place]
+            frames[(place < bounds[part, :1]) | (place >= bounds[part, 1:] + LENGTH)] = 0
+            whole = np.ascontiguousarray(np.concatenate((frames, bounds[part].astype(np.uint8)), axis=1)).view(f"V{FRAME + 2}").ravel()
+            kind, earliest, which = np.unique(whole, return_index=True, return_inverse=True)
+            frame_of.append(which + sum(map(len, kinds)))
+            kinds.append(kind)
+            found.append(earliest + at)
+        kind, earliest, which = np.unique(np.concatenate(kinds), return_index=True, return_inverse=True)
+        kept = np.concatenate(found)[earliest]
+        frames = kind.view(np.uint8).reshape(-1, FRAME + 2)[:, :FRAME]
+        yield bucket, frames, bounds[kept], docs[kept], (first[own], last[own], low, docs), which[np.concatenate(frame_of)]
 
 
 def _word(frames: np.ndarray, at: int) -> np.ndarray:
@@ -229,16 +260,41 @@ def earlier_elsewhere(frames: np.ndarray, bounds: np.ndarray, docs: np.ndarray)
     return found
 
 
-def find_repeats(docs: DataFrame, row_id: str, text: str = "text") -> DataFrame:
+def _ranges(gone: np.ndarray, at: int = 0) -> list[dict]:
+    """Maximal runs of removed bytes; `at` is the place of the first byte."""
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)) + at
+    return [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
+
+
+def _join_parts(rows: Iterator[dict], block_bytes: int) -> dict:
+    """Result row of a long text from its parts in order; what a part removes of its overlap also goes from the next part."""
+    digest, spans, at, over, n_removed = hashlib.sha256(), [], 0, np.zeros(0, bool), 0
+    for row in rows:
+        data = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["data"]), np.uint8)
+        gone = np.unpackbits(np.frombuffer(row["gone"], np.uint8), count=len(data)).astype(bool)
+        gone[: len(over)] |= over
+        gone, over = gone[:block_bytes], gone[block_bytes:]
+        digest.update(data[:block_bytes][~gone].tobytes())
+        more = _ranges(gone, at)
+        if spans and more and spans[-1]["end"] == more[0]["start"]:
+            more[0]["start"] = spans.pop()["start"]
+        spans += more
+        at += len(gone)
+        n_removed += int(gone.sum())
+    return {"id": row["id"], "n_bytes": at, "n_removed": n_removed, "spans": spans, "kept_sha256": digest.hexdigest()}
+
+
+def find_repeats(docs: DataFrame, row_id: str, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Which bytes of each text to remove: (id, n_bytes, n_removed, spans, kept_sha256).
 
     A byte goes if a 50-byte string covering it (in UTF-8) also starts in a
     document with a smaller integer `row_id`; a null id counts as larger than
     any. Strings are judged on the texts as given. spans are the maximal
     removed ranges. A null text has no bytes; texts under 50 bytes stay whole.
-    Rows with equal ids don't remove anything from each other.
+    Rows with equal ids don't remove anything from each other. Memory per task
+    is bounded by `block_bytes`, not by the longest text.
     """
-    blocks = make_blocks(docs, row_id, text)
+    blocks = make_blocks(docs, row_id, text, block_bytes)
     total = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = LEAST_BUCKETS + total // BUCKET_BYTES
     marks = stage(_anchor_hashes(blocks, buckets).groupBy("bucket").applyInArrow(_mark_repeated, PIECE), "repeated-anchors")
@@ -278,19 +334,23 @@ def find_repeats(docs: DataFrame, row_id: str, text: str = "text") -> DataFrame:
                 np.add.at(change, hit, 1)
                 np.add.at(change, hit + LENGTH, -1)
         gone = np.cumsum(change[:-1]) > 0
+        if block["part"] is not None:
+            facts = {"id": block["ids"][0], "text": block["text"], "part": block["part"], "data": block["data"], "gone": np.packbits(gone).tobytes()}
+            return pa.Table.from_pylist([facts], REMOVED_PARTS)
         made, start = [], 0
         for i, end in zip(block["ids"], ends.tolist()):
             own = gone[start:end]
-            edges = np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0)).reshape(-1, 2).tolist()
-            made.append({"id": i, "n_bytes": end - start, "n_removed": int(own.sum()), "spans": [{"start": a, "end": b} for a, b in edges],
-                         "kept_sha256": hashlib.sha256(data[start:end][~own].tobytes()).hexdigest()})
+            made.append({"id": i, "n_bytes": end - start, "n_removed": int(own.sum()), "spans": _ranges(own), "kept_sha256": hashlib.sha256(data[start:end][~own].tobytes()).hexdigest()})
             start = end
-        kind = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                          ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept_sha256", pa.string())])
-        return pa.Table.from_pylist(made, kind)
+        return pa.Table.from_pylist(made, REMOVED_PARTS)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["text"]):
+            yield pa.RecordBatch.from_pylist([_join_parts(parts, block_bytes)], REMOVED)
 
-    result = "id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept_sha256 string"
-    return blocks.union(marks).union(answers).groupBy("block").applyInArrow(remove, result)
+    removed = stage(blocks.union(marks).union(answers).groupBy("block").applyInArrow(remove, f"{RESULT}, text string, part int, data binary, gone binary"), "removed-bytes")
+    long_texts = removed.where("part IS NOT NULL").repartition("text").sortWithinPartitions("text", "part").mapInArrow(join, RESULT)
+    return removed.where("part IS NULL").select(*REMOVED.names).union(long_texts)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,17 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.find_repeats(spark.createDataFrame([], "doc_id long, text string"), "doc_id").count() == 0
 
 
+def test_long_texts_are_cut_and_joined(spark):
+    r = random.Random(8)
+    noise = lambda n: "".join(r.choice("abcdefgh é") for _ in range(n))
+    long, line = noise(2500), noise(400)
+    rows = [(1, line), (2, noise(170) + line + noise(700) + line[:60]), (3, long), (4, long[700:1500] + noise(30) + long[:333]), (5, "z" * 1000), (6, "z" * 1234), (7, long), (8, None), (None, long)]
+    found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", block_bytes=200).collect()
+    whole = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()
+    assert sorted(((f["id"], f["n_bytes"], f["n_removed"]) for f in found), key=repr) == removed_by_definition(rows)
+    assert sorted(found, key=repr) == sorted(whole, key=repr)
+
+
 @pytest.mark.parametrize("empty", [[None], [""], [None, ""]])
 def test_first_string_after_empty_texts_is_compared(spark, empty):
     r = random.Random(5)
