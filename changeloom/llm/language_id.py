@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.llm.tables import free_name
+
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -182,7 +184,7 @@ def classify(net: ByteConvNet, texts: list[str | None]) -> tuple[list[str], np.n
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", per_label: int = 1000, window_chars: int = 500, seed: int = 7) -> ByteConvNet:
-    """Fit the network on about `per_label` texts of each label, one passage of `window_chars` characters from each.
+    """Fit the network on about `per_label` different texts of each label, one passage of `window_chars` characters from each.
 
     That sample bounds what reaches the driver. Texts are picked by a hash of
     their content and passages start anywhere in the text, so re-runs agree.
@@ -190,7 +192,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", per_labe
     network knows no language and every text is undetermined.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label")).dropna()
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    counts = {r["label"]: max(r["texts"], 1) for r in rows.groupBy("label").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return ByteConvNet.fresh([], seed)
     share = F.coalesce(*[F.when(F.col("label") == k, F.lit(min(1.0, per_label / n))) for k, n in counts.items()])
@@ -199,6 +201,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", per_labe
     sample = (
         rows.where(F.pmod(mixed, F.lit(1_000_003)) < share * 1_000_003)
         .select("label", F.substring("text", (F.pmod(F.xxhash64("text", F.lit(seed + 1)), span) + 1).cast("int"), F.lit(window_chars)).alias("passage"))
+        .distinct()
         .orderBy("label", "passage")
         .collect()
     )
@@ -214,16 +217,22 @@ def language_of(net: ByteConvNet, text: Column) -> Column:
             names, scores = classify(net, batch.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return predict(text)
+    # Spark repeats deterministic functions when it moves a filter below them.
+    return predict.asNondeterministic()(text)
 
 
 def identified(docs: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
-    """`docs` without the rows whose text is in no language (null, or without letters).
+    """`docs` without the rows whose text is in no language (null, or without letters); a null label becomes the predicted one.
 
-    The network learns from the labelled rows of `docs`; without any, all rows stay.
+    The network learns from the labelled rows of `docs`. Without any, labels
+    stay null and the same rows go.
     """
     net = train(docs, text, label)
-    return docs.where(language_of(net, F.col(text))["lang"] != UNDETERMINED) if net.labels else docs
+    if not net.labels:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, language_of(net, F.col(text))["lang"]).where(F.col(name) != UNDETERMINED)
+    return found.withColumn(label, F.coalesce(label, F.col(name).cast(docs.schema[label].dataType))).drop(name)
 
 
 def unseen(doc_id: str) -> Column:

@@ -47,6 +47,22 @@ def test_language_filter_keeps_texts_with_letters(spark):
     assert language_id.identified(docs.where("false")).count() == 0
 
 
+def test_language_filter_labels_unlabelled_texts(spark):
+    docs = odd_docs(spark).withColumn("lang", F.when(F.col("doc_id") < 40, F.col("lang")))
+    kept = language_id.identified(docs).where("doc_id BETWEEN 40 AND 59").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {i: "en" if i % 2 else "de" for i in range(40, 60)}
+    unlabelled = language_id.identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert unlabelled.count() == docs.count() - 4 and unlabelled.where("lang IS NOT NULL").count() == 0
+
+
+def test_copies_of_a_text_teach_once(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels, seed: taught.extend(texts))
+    texts = [("same text", "en")] * 500 + [(f"other text {i}", "en") for i in range(20)]
+    language_id.train(spark.createDataFrame(texts, "text string, lang string"), per_label=1000)
+    assert len(taught) == len(set(taught)) == 21
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
