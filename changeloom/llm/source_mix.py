@@ -29,11 +29,14 @@ LANDING_ROWS = 12
 # A source further from its target than this share takes one document in part.
 TOLERANCE = 0.01
 WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = r"[\x20\x09-\x0D]*"
 
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than spaces, tabs and line breaks; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    # Words shrink to a letter each, which takes far less memory than a list of them.
+    shrunk = F.regexp_replace(text, f"{BLANKS}{WORD}{BLANKS}", "w")
+    return F.when(text.rlike(WORD), F.char_length(shrunk)).otherwise(0).cast("long")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:

@@ -127,6 +127,13 @@ def test_decontamination_of_odd_rows(spark):
     assert phrase_index.without_contaminated(docs.where("false"), items).count() == 0
 
 
+def test_words_are_counted_by_definition(spark):
+    texts = [None, "", " ", "\t\n ", "a", " a", "a ", " a  b\r\nc ", "ü\u00a0x \u2028 y", "w w w", "\U0001f600 \U0001f600\U0001f600", "x" * 300_000, "ab " * 300_000, " " * 300_000 + "z"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string")
+    found = {r["i"]: r["n"] for r in table.select("i", source_mix.word_count(F.col("text")).alias("n")).collect()}
+    assert found == {i: len((t or "").encode().split()) for i, t in enumerate(texts)}
+
+
 def test_targets_are_shared_and_limited(spark):
     sizes = [("a", 1000), ("b", 10), ("c", 500), (None, 90), ("d", 0)]
     found = {r["source"]: r["target"] for r in source_mix.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
