@@ -128,3 +128,13 @@ def test_disorder_is_measured_part_by_part(spark, odd):
     everything = record.delays(0.9).withColumn("delay_ms", F.lit(0))
     assert sorted(r["lag_ms"] for r in record.late(everything).collect()) == sorted(lag for v in expected.values() for lag in v if lag > 0)
     assert sorted(r["lag_ms"] for r in lags(log).collect()) == sorted(lag for v in expected.values() for lag in v)
+
+
+def test_range_sums_are_not_broadcast(spark):
+    # A few kilobytes by their estimate, but many rows once cut into ranges.
+    amounts = spark.range(1000).select(F.lit(1).alias("k"), (F.col("id") * 70_000).alias("t"), F.lit(1).alias("n"))
+    week = 7 * 86_400_000
+    found = trailing_sums(amounts.select("k", "t"), interval_totals(amounts, ["k"], "t", "n", levels_for(week)), ["k"], "t", {"week": week, "hour": HOUR}, levels_for(week))
+    rows = found.collect()
+    assert sorted((r["week"], r["hour"]) for r in rows) == sorted((n, min(n, 51)) for n in range(1000))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
