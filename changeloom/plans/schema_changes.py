@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeloom.operators.envelope import accepted, parse_envelopes
 from changeloom.operators.materialize import materialize
-from changeloom.operators.schema_versions import check_rows, typed_by_version, versioned_rows
+from changeloom.operators.schema_versions import check_rows, logged_changes, typed_by_version, versioned_rows
 from changeloom.operators.typed import declared_columns, declared_tables
 from changeloom.schemas import POSITION
 from changeloom.session import shared_work_dir
@@ -20,15 +20,13 @@ from changeloom.sources.log import read_log, read_table, table_path
 def rows_by_schema_version(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every changed row against its table's columns at its time; each table's rows are written typed by them."""
     registry = read_table(spark, tables_dir, "table_columns")
-    rows = materialize(versioned_rows(read_log(spark, table_path(tables_dir, "binlog_messages")), registry), "versioned-rows")
+    declared = {table: declared_columns(registry, table) for table in declared_tables(registry)}
+    changes = materialize(logged_changes(read_log(spark, table_path(tables_dir, "binlog_messages")), declared), "logged-changes")
+    rows = materialize(versioned_rows(changes, declared), "versioned-rows")
     out_dir = out_dir or shared_work_dir(spark, "typed")
-    # Columns are metadata: at most as many names as the tables have ever had.
-    added = rows.select("table", F.explode("added.name").alias("name")).distinct().orderBy("name").collect()
-    for table in declared_tables(registry):
-        later = [r["name"] for r in added if r["table"] == table]
-        typed_by_version(rows.where(F.col("table") == table), declared_columns(registry, table), later).write.parquet(f"{out_dir}/{table}")
-    types = [r[0] for r in registry.select(F.lower("data_type")).distinct().collect()]
-    return check_rows(rows, types)
+    for table, columns in declared.items():
+        typed_by_version(rows.where(F.col("table") == table), columns).write.parquet(f"{out_dir}/{table}")
+    return check_rows(rows, declared)
 
 
 def shape_of(value: object, path: str = "") -> set[tuple[str, str]]:

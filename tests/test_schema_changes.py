@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeloom.plans.schema_changes import message_shape_changes, rows_by_schema_version, shape_of
 from tests import plain
+from tests.builders import LogBuilder, envelope, tables_folder
 
 
 def fits(value, kind):
@@ -77,3 +78,17 @@ def test_message_shapes_between_days(spark, odd):
 def test_shape_of_nested_values():
     body = {"a": [1, "x", [None, {"b": True}]], "c": None, "d": {}}
     assert shape_of(body) == {("a", "array"), ("a[]", "number"), ("a[]", "string"), ("a[]", "array"), ("a[][]", "object"), ("a[][].b", "boolean"), ("d", "object")}
+
+
+def test_many_added_columns_do_not_widen_the_rows(spark):
+    log = LogBuilder()
+    for n in range(40):
+        log.add(envelope(es=n * 1_000_000, is_ddl=True, type_="ALTER", sql=f"ALTER TABLE `out_order` ADD COLUMN `ext_{n}` text"))
+        log.add(envelope(es=n * 1_000_000 + 1, data=[{"id": str(n), f"ext_{n}": "a", "ext_39": "b"}]))
+    columns = ([("out_order", "id", "bigint", 1, True)], "table_name string, column_name string, data_type string, ordinal int, is_key boolean")
+    out = tempfile.mkdtemp(prefix="typed-")
+    found = rows_by_schema_version(spark, tables_folder(spark, log.rows, table_columns=columns), f"{out}/tables").withColumn("schema_from", F.unix_millis("schema_from")).collect()
+    assert sorted(tuple(r[5:]) for r in found) == sorted((n * 1_000_000, n + 2, ["ext_39"] if n < 39 else [], []) for n in range(40))
+    typed = spark.read.parquet(f"{out}/tables/out_order")
+    assert typed.select("row.*").columns == ["id"]
+    assert {r[0]: r[1] for r in typed.select("row.id", "added").collect()} == {n: {f"ext_{n}": "a"} | ({"ext_39": "b"} if n == 39 else {}) for n in range(40)}
