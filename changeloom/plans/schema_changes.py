@@ -54,7 +54,7 @@ def _shapes(bodies: pa.Array) -> pa.Array:
     number = lambda text: 0
     read = lambda body: json.loads(body, parse_int=number, parse_float=number)
     kind = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string())]))
-    return pa.array([[{"path": p, "kind": k} for p, k in shape_of(read(b.as_py()))] for b in bodies], kind)
+    return pa.array([[{"path": p, "kind": k} for p, k in sorted(shape_of(read(b.as_py())))] for b in bodies], kind)
 
 
 def message_shape_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +70,13 @@ def message_shape_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     shape = F.arrow_udf(_shapes, "array<struct<path:string,kind:string>>")(F.col("value").cast("string"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("born_ts") / 86_400).cast("int"))
     first = F.struct("born_ts", *POSITION)
+    # Few messages have a shape of their own, so shapes stand for the messages' bodies from here on.
+    shaped = materialize(named.select(F.col("table").alias("table_name"), day.alias("day"), "born_ts", *POSITION, shape.alias("fields")).withColumn("shape", F.unhex(F.sha2(F.to_json("fields"), 256))), "shaped-messages")
+    shapes = shaped.select("shape", "fields").distinct()
     # Replays are exact copies, so they are counted by their places.
-    fields = named.dropDuplicates(POSITION).select(F.col("table").alias("table_name"), day.alias("day"), first.alias("at"), F.explode(shape).alias("field"))
-    found = materialize(fields.groupBy("table_name", "day", "field.path", "field.kind").agg(F.count("*").alias("messages"), F.min("at").alias("first")), "message-shapes")
+    counts = shaped.drop("fields").distinct().groupBy("table_name", "day", "shape").agg(F.count("*").alias("messages"), F.min(first).alias("first"))
+    fields = counts.join(shapes, "shape").select("table_name", "day", "messages", "first", F.inline("fields"))
+    found = materialize(fields.groupBy("table_name", "day", "path", "kind").agg(F.sum("messages").alias("messages"), F.min("first").alias("first")), "message-shapes")
     days = found.select("table_name", "day").distinct()
     by_table = Window.partitionBy("table_name").orderBy("day")
     days = days.select("table_name", "day", F.lead("day").over(by_table).alias("next"), F.lag("day").over(by_table).isNotNull().alias("follows"))

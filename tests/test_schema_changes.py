@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from changeloom.plans import schema_changes
 from changeloom.plans.schema_changes import message_shape_changes, rows_by_schema_version, shape_of
 from tests import plain
 from tests.builders import LogBuilder, envelope, tables_folder
@@ -92,3 +93,10 @@ def test_many_added_columns_do_not_widen_the_rows(spark):
     typed = spark.read.parquet(f"{out}/tables/out_order")
     assert typed.select("row.*").columns == ["id"]
     assert {r[0]: r[1] for r in typed.select("row.id", "added").collect()} == {n: {f"ext_{n}": "a"} | ({"ext_39": "b"} if n == 39 else {}) for n in range(40)}
+
+
+def test_shapes_are_compared_without_the_bodies(spark, odd, monkeypatch):
+    plans, write = [], schema_changes.materialize
+    monkeypatch.setattr(schema_changes, "materialize", lambda df, purpose: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, purpose))
+    message_shape_changes(spark, odd)
+    assert plans and not any("first(value" in plan for plan in plans)
