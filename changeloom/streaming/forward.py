@@ -37,6 +37,10 @@ def forward_records(batch: DataFrame, prefix: str = "ods.", unrouted: str = "ods
     return out, rejects
 
 
+# Shares that a topic's records are dealt out in; small ones are put together again.
+SHARES = 64
+
+
 class ForwardJob(OnceJob):
     def __init__(self, spark: SparkSession, out_path: str, reject_path: str, ledger_path: str, scope: str):
         super().__init__(spark, ledger_path, scope)
@@ -47,8 +51,9 @@ class ForwardJob(OnceJob):
         fresh.persist()
         try:
             records, rejects = forward_records(fresh)
-            # Few files per topic and batch; large topics are split over several tasks.
-            records.hint("rebalance", "topic").write.mode("overwrite").partitionBy("topic").parquet(f"{self.out_path}/{part}")
+            # Few files per topic and batch; large topics are split over several tasks, whatever tasks their records come from.
+            share = F.pmod(F.xxhash64("key", "value"), F.lit(SHARES))
+            records.withColumn("share", share).hint("rebalance", "topic", "share").drop("share").write.mode("overwrite").partitionBy("topic").parquet(f"{self.out_path}/{part}")
             rejects.write.mode("overwrite").parquet(f"{self.reject_path}/{part}")
         finally:
             fresh.unpersist()
