@@ -95,8 +95,10 @@ def test_many_added_columns_do_not_widen_the_rows(spark):
     assert {r[0]: r[1] for r in typed.select("row.id", "added").collect()} == {n: {f"ext_{n}": "a"} | ({"ext_39": "b"} if n == 39 else {}) for n in range(40)}
 
 
-def test_shapes_are_compared_without_the_bodies(spark, odd, monkeypatch):
+def test_shapes_are_compared_without_the_bodies(spark, monkeypatch):
+    log = LogBuilder().add(envelope(data=[{"id": "1"}])).replay_last().add(envelope(data=[{"id": "2"}]))
     plans, write = [], schema_changes.materialize
     monkeypatch.setattr(schema_changes, "materialize", lambda df, purpose: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, purpose))
-    message_shape_changes(spark, odd)
+    found = {(r["path"], r["kind"]): r["messages"] for r in message_shape_changes(spark, tables_folder(spark, log.rows)).collect()}
+    assert found["data[].id", "string"] == 2
     assert plans and not any("first(value" in plan for plan in plans)

@@ -1,8 +1,9 @@
-"""Large topics are dealt to more tasks."""
+"""Large topics and logs are dealt to more tasks."""
 
 import os
 import tempfile
 
+from changeloom.operators import mirror
 from changeloom.schemas import LOG_SCHEMA
 from changeloom.streaming.forward import ForwardJob, read_forwarded
 from tests.builders import LogBuilder, envelope
@@ -33,3 +34,9 @@ def test_a_large_topic_is_written_by_several_tasks(spark):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert read_forwarded(spark, f"{out}/out").distinct().count() == 500
     assert sum(name.endswith(".parquet") for name in os.listdir(f"{out}/out/batch_id=1/topic=ods.out_order")) > 1
+
+
+def test_changes_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(mirror, "MESSAGES_PER_TASK", 10)
+    changes = mirror.row_changes(log_of(spark, 100), "out_order", ["id"])
+    assert changes.rdd.getNumPartitions() == 11 and changes.count() == 100
