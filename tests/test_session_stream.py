@@ -94,3 +94,20 @@ def test_a_session_of_very_many_orders(spark):
     run(spark, work)
     found = spark.read.parquet(f"{work}/out")
     assert found.select("out_order_id").distinct().count() == found.where("detail_num = 1 AND sku_piece_num = 5").count() == 100_000
+
+
+def test_codes_share_state(spark):
+    work = tempfile.mkdtemp(prefix="codes-")
+    codes = 5000
+    b = LogBuilder()
+    for table in ("out_order", "out_order_details"):
+        b.add(envelope(table, data=[{"id": str(i), "out_order_code": f"C{i}", "amount": "2"} for i in range(codes)]), 0)
+    write_files(spark, f"{work}/log", b.rows, 1)
+    query = run_session_stream(spark, f"{work}/log", f"{work}/out", f"{work}/late", f"{work}/ckpt", lateness="1 day", available_now=True)
+    query.awaitTermination()
+    # An entry and a timer per code would make more state rows than codes.
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) < codes
+    write_files(spark, f"{work}/log", [("end", 0, 0, None, None, None, ts(END))], 1)
+    run(spark, work, lateness="1 day")
+    found = spark.read.parquet(f"{work}/out")
+    assert found.select("out_order_id").distinct().count() == found.where("detail_num = 1 AND sku_piece_num = 2").count() == codes
