retry_report: hash each message body once

Symptom: retry_report took 2589 CPU seconds per GB on a 0.05 GB log, nearly all of it in two stages that each read the whole log.
Evidence: both the search for first messages and the count of all messages parsed and hashed every body, and the filter on unusable bodies parsed it again; turning the parsed fields back into text cost most.
Fix: write the position, time and body hash of each message once and let both branches read that; turn the fields into text in one step instead of field by field.
Effect: at 1 GB of input CPU 1257 -> 636 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.44 GB, longest task 61 -> 42 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 7292 -> 2759 s, shuffle 6.45 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 8.61 GB, longest task 124 -> 70 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1396 -> 611 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.44 GB, longest task 62 -> 42 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions import times
 from changeloom.operators.envelope import accepted, parse_envelopes
+from changeloom.operators.materialize import materialize
 from changeloom.schemas import POSITION
 from changeloom.sources.log import read_log, read_table, table_path
 
@@ -83,14 +84,17 @@ def retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Bodies are compared as JSON objects without the top-level id and ts. The
     first message of each body is found by one aggregation; all others in its
-    topic are retries, so they need not be matched with it one by one.
+    topic are retries, so they need not be matched with it one by one. Both
+    the aggregation and the count of all messages read the bodies' hashes,
+    which are written once, as hashing a body costs far more than the rest.
     """
     text = F.col("value").cast("string")
     fields = F.try_variant_get(F.try_parse_json(F.when(F.is_valid_utf8(text), text)), "$", "map<string,variant>")
-    kept = F.filter(F.map_keys("fields"), lambda k: ~k.isin("id", "ts"))
-    body = F.sha2(F.to_json(F.transform(F.array_sort(kept), lambda k: F.struct(k.alias("k"), F.to_json(F.element_at("fields", k)).alias("v")))), 256)
-    log = read_log(spark, table_path(tables_dir, "binlog_messages")).withColumn("fields", fields).where("fields IS NOT NULL")
-    sent = log.select(*POSITION, "born_ts", body.alias("body")).distinct()
+    # A variant holds the fields of an object in the order of their names, at any depth.
+    body = F.sha2(F.to_json(F.map_filter(fields, lambda k, _: ~k.isin("id", "ts"))), 256)
+    log = read_log(spark, table_path(tables_dir, "binlog_messages"))
+    # Values that hold no object have no hash. They are left out after the write, as a filter before it would parse every value again.
+    sent = materialize(log.select(*POSITION, "born_ts", body.alias("body")), "message-bodies").where("body IS NOT NULL").distinct()
     first = sent.groupBy("topic", "body").agg(F.min(F.struct("born_ts", "queue_id", "offset")).alias("first")).select("topic", "first.queue_id", "first.born_ts", F.lit(1).alias("new"))
     both = sent.select("topic", "queue_id", "born_ts", F.lit(0).alias("new")).unionByName(first)
     hour = times.instant(times.floor_ms(times.epoch_ms("born_ts"), HOUR_MS)).alias("hour_start")
