message_shape_changes: build each message shape once per batch

Symptom: message_shape_changes took 2061 CPU seconds per GB on a 0.05 GB log, more than half of it in Python.
Evidence: of 182 microseconds of Python per message, about 29 were plain JSON reading; the rest went into listing the paths, sorting them and building a dict per path, though 30,000 messages had only 71 different shapes.
Fix: list the paths in fewer steps, and sort and build each distinct shape of a batch once, then repeat it for its messages.
Effect: at 1 GB of input CPU 1172 -> 935 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 87 -> 67 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6648 -> 4634 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 192 -> 142 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1332 -> 927 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 101 -> 66 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -29,32 +29,35 @@ def rows_by_schema_version(spark: SparkSession, tables_dir: str, out_dir: str |
     return check_rows(rows, declared)
 
 
+KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
+
+
 def shape_of(value: object, path: str = "") -> set[tuple[str, str]]:
     """Every path below a JSON value with the kind of what stands there; nulls have none."""
-    found, open_values = set(), [(path, value)]
+    found, open_values = set(), [[(path, value)]]
     while open_values:
-        at, item = open_values.pop()
-        if isinstance(item, dict):
-            kind = "object"
-            open_values += ((f"{at}.{k}" if at else k, v) for k, v in item.items())
-        elif isinstance(item, list):
-            kind = "array"
-            open_values += ((f"{at}[]", v) for v in item)
-        elif item is None:
-            continue
-        else:
-            kind = "boolean" if isinstance(item, bool) else "string" if isinstance(item, str) else "number"
-        if at:
-            found.add((at, kind))
+        for at, item in open_values.pop():
+            if item is None:
+                continue
+            kind = KINDS[type(item)]
+            if at:
+                found.add((at, kind))
+            if kind == "object":
+                start = f"{at}." if at else ""
+                open_values.append([(start + k, v) for k, v in item.items()])
+            elif kind == "array":
+                open_values.append([(f"{at}[]", v) for v in item])
     return found
 
 
 def _shapes(bodies: pa.Array) -> pa.Array:
-    # Numbers stay text, so that very long ones don't matter.
-    number = lambda text: 0
-    read = lambda body: json.loads(body, parse_int=number, parse_float=number)
+    # Whole numbers are read as floats, as Python refuses very long integers.
+    read = json.JSONDecoder(parse_int=float).decode
+    # Most messages share their shape with others, so each shape is built once and then repeated.
+    numbers: dict[frozenset, int] = {}
+    number_of = [numbers.setdefault(frozenset(shape_of(read(b.as_py()))), len(numbers)) for b in bodies]
     kind = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string())]))
-    return pa.array([[{"path": p, "kind": k} for p, k in sorted(shape_of(read(b.as_py())))] for b in bodies], kind)
+    return pa.array([[{"path": p, "kind": k} for p, k in sorted(shape)] for shape in numbers], kind).take(pa.array(number_of, pa.int64()))
 
 
 def message_shape_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import tempfile
 from collections import defaultdict
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from changeloom.plans import schema_changes
@@ -81,6 +82,20 @@ def test_shape_of_nested_values():
     assert shape_of(body) == {("a", "array"), ("a[]", "number"), ("a[]", "string"), ("a[]", "array"), ("a[][]", "object"), ("a[][].b", "boolean"), ("d", "object")}
 
 
+def test_shape_of_odd_names():
+    assert shape_of({"": {"a": 1.5}, "b": {"": [[]]}}) == {("a", "number"), ("b", "object"), ("b.", "array"), ("b.[]", "array")}
+    assert shape_of({}) == shape_of(None) == set() and shape_of([1], "c") == {("c", "array"), ("c[]", "number")}
+
+
+def test_equal_shapes_are_built_once(monkeypatch):
+    bodies = pa.array(['{"n": 1, "s": "x"}', '{"n": null}', '{"s": "y", "n": ' + "9" * 5000 + "}"])
+    built, array = [], pa.array
+    monkeypatch.setattr(pa, "array", lambda values, kind: built.append(len(values)) or array(values, kind))
+    both = [{"path": "n", "kind": "number"}, {"path": "s", "kind": "string"}]
+    assert schema_changes._shapes(bodies).to_pylist() == [both, [], both]
+    assert built == [2, 3]
+
+
 def test_many_added_columns_do_not_widen_the_rows(spark):
     log = LogBuilder()
     for n in range(40):
