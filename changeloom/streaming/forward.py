forward_changes_stream: forward a batch without caching it

Symptom: forward_changes_stream spilled when memory was short (4 cores, 1.7 GB heap): 176 MB on disk for a 48 MB log and 454 MB for a 118 MB log.
Evidence: the spill came from removing replays and from sorting for the write, while the cached batch, with every body unpacked, took memory that these steps needed.
Fix: read the batch from the log once for each of its two outputs instead of caching it.
Effect: at 1 GB of input CPU 880 -> 782 s, shuffle 2.14 -> 2.15 GB, spill 0.08 -> 0.00 GB, read 11.19 -> 2.73 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3752 -> 3364 s, shuffle 12.61 -> 12.84 GB, spill 5.54 -> 1.19 GB, read 35.26 -> 16.39 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 728 -> 919 MB; with hot keys, at 1 GB of input CPU 939 -> 758 s, shuffle 2.14 -> 2.15 GB, spill 0.08 -> 0.00 GB, read 11.19 -> 2.73 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -48,15 +48,12 @@ class ForwardJob(OnceJob):
         self.reject_path = reject_path.rstrip("/")
 
     def write(self, fresh: DataFrame, part: str) -> None:
-        fresh.persist()
-        try:
-            records, rejects = forward_records(fresh)
-            # Few files per topic and batch; large topics are split over several tasks, whatever tasks their records come from.
-            share = F.pmod(F.xxhash64("key", "value"), F.lit(SHARES))
-            records.withColumn("share", share).hint("rebalance", "topic", "share").drop("share").write.mode("overwrite").partitionBy("topic").parquet(f"{self.out_path}/{part}")
-            rejects.write.mode("overwrite").parquet(f"{self.reject_path}/{part}")
-        finally:
-            fresh.unpersist()
+        # The batch is read once for each output: a cached copy holds every body unpacked and takes the memory that the tasks need.
+        records, rejects = forward_records(fresh)
+        # Few files per topic and batch; large topics are split over several tasks, whatever tasks their records come from.
+        share = F.pmod(F.xxhash64("key", "value"), F.lit(SHARES))
+        records.withColumn("share", share).hint("rebalance", "topic", "share").drop("share").write.mode("overwrite").partitionBy("topic").parquet(f"{self.out_path}/{part}")
+        rejects.write.mode("overwrite").parquet(f"{self.reject_path}/{part}")
 
 
 def run_forward_stream(

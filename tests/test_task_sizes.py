@@ -5,6 +5,7 @@ import tempfile
 
 from changeloom.operators import mirror
 from changeloom.schemas import LOG_SCHEMA
+from changeloom.streaming import forward
 from changeloom.streaming.forward import ForwardJob, read_forwarded
 from tests.builders import LogBuilder, envelope
 
@@ -36,6 +37,18 @@ def test_a_large_topic_is_written_by_several_tasks(spark):
     assert sum(name.endswith(".parquet") for name in os.listdir(f"{out}/out/batch_id=1/topic=ods.out_order")) > 1
 
 
+def test_a_batch_is_forwarded_without_a_cached_copy(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="forward-")
+    # Made-up messages, some of them damaged on purpose.
+    log = LogBuilder().add(envelope(), key="a").replay_last().add(envelope(table=None, type_=None)).add(None).replay_last().add(b"[1]").add(b"{")
+    cached, records = [], forward.forward_records
+    monkeypatch.setattr(forward, "forward_records", lambda batch: cached.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk) or records(batch))
+    ForwardJob(spark, f"{out}/out", f"{out}/rejects", f"{out}/ledger", "s").write(spark.createDataFrame(log.rows, LOG_SCHEMA), "batch_id=1")
+    assert cached == [False]
+    assert sorted((r["topic"], r["tag"], bytes(r["key"])) for r in read_forwarded(spark, f"{out}/out").collect()) == [("ods.out_order", "INSERT", b"a"), ("ods.unrouted", "", b"")]
+    assert sorted(r["offset"] for r in spark.read.parquet(f"{out}/rejects").collect()) == [2, 3, 4]
+
+
 def test_changes_are_dealt_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(mirror, "MESSAGES_PER_TASK", 10)
     changes = mirror.row_changes(log_of(spark, 100), "out_order", ["id"])
